@@ -1,0 +1,26 @@
+"""Event-time helpers: epoch numbers to timestamps and window labels."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MICROS_PER_SECOND = 1_000_000
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP column."""
+    return F.unix_micros(ts)
+
+
+def from_epoch_ms(ms: Column) -> Column:
+    return F.timestamp_millis(ms)
+
+
+def from_epoch_s(s: Column) -> Column:
+    return F.timestamp_seconds(s)
+
+
+def tumbling_start_micros(ts_micros: Column, size_micros: int) -> Column:
+    """Start of the epoch-aligned window of ``size_micros`` holding the instant."""
+    return ts_micros - F.pmod(ts_micros, F.lit(size_micros))
