@@ -8,17 +8,21 @@ append time.  Order-sensitive jobs order records by ``(ts, partition, offset)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.json import (integer_field, integer_or_digits_field, parse_object,
                                    string_field)
 from rillet.functions.text import tokens
-from rillet.operators.count_windows import arrival_numbers, sliding_count_windows
+from rillet.operators.async_lookup import async_enrich
+from rillet.operators.count_windows import sliding_count_windows
 from rillet.operators.lookup import left_lookup
 from rillet.operators.running import Prefix, micros_bucket, running
+from rillet.operators.window_apply import apply_per_window
 from rillet.operators.windows import time_window_aggregates
 from rillet.plans.actions import latest_profiles_by_id
 from rillet.sources.tables import read_table
@@ -226,6 +230,63 @@ def profile_enrichment(spark: SparkSession, base_dir: str,
     return enrich_member_ids(records, dim)
 
 
+def _first_with_total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The window's first record (by time, partition, offset) with the
+    number of records of the window."""
+    first = rows.sort_values(["ts", "partition", "offset"]).iloc[0]
+    return pd.DataFrame([{
+        "message": key[0], "window_start": key[1], "window_end": key[2],
+        "first_partition": int(first["partition"]), "first_offset": int(first["offset"]),
+        "count": len(rows)}])
+
+
+WINDOW_APPLY_SCHEMA = ("message STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+                       "first_partition INT, first_offset BIGINT, count BIGINT")
+
+
+def window_apply(spark: SparkSession, base_dir: str,
+                 fn: Callable[[tuple, pd.DataFrame], pd.DataFrame] = _first_with_total,
+                 schema: str = WINDOW_APPLY_SCHEMA, size: str = "20 seconds") -> DataFrame:
+    """User code over every message text and 20-second window of broker time."""
+    msgs = (app_messages(spark, base_dir).where(F.col("message").isNotNull())
+            .select("message", "ts", "partition", "offset"))
+    return apply_per_window(msgs, ["message"], F.col("ts"), size, fn, schema)
+
+
+class ProfileDirectory:
+    """Lookup client answering member id -> current name from the profile
+    table files; opened once per task."""
+
+    def __init__(self, profiles_path: str) -> None:
+        import pyarrow.parquet as pq
+
+        t = pq.read_table(profiles_path, columns=["id", "name", "age", "updated_at"]).to_pandas()
+        t = t.sort_values(["updated_at", "name", "age"], na_position="first")
+        self._names = dict(zip(t["id"], t["name"]))
+
+    def get(self, member_id: str | None) -> str | None:
+        return self._names.get(member_id)
+
+
+def _lookup_name(client, member_id):
+    return client.get(member_id)
+
+
+def async_enrichment(spark: SparkSession, base_dir: str,
+                     open_client: Callable[[], object] | None = None,
+                     capacity: int = 3) -> DataFrame:
+    """Member-id records enriched by an external lookup, 3 calls in flight per
+    task, results in completion order."""
+    records = topic_records(read_table(spark, base_dir, "feed_records"), [MEMBER_IDS])
+    rows = records.select("partition", "offset", F.col("value").alias("id"))
+    if open_client is None:
+        path = f"{base_dir.rstrip('/')}/member_profiles.parquet"
+        open_client = functools.partial(ProfileDirectory, path)
+    return async_enrich(rows, "id", open_client, _lookup_name,
+                        "partition INT, offset BIGINT, id STRING, name STRING",
+                        result_col="name", capacity=capacity)
+
+
 TOPIC_SCAN_SQL = "SELECT topic, partition, \"offset\", ts, value FROM feed_records"
 
 APP_MESSAGES_CTE = """

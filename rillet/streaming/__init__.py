@@ -1 +1,2 @@
-"""streaming"""
+"""Structured Streaming building blocks: draining queries, per-key folds,
+exact lateness gates and idempotent table sinks."""

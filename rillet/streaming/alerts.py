@@ -1,0 +1,59 @@
+"""Per-sensor rising-temperature fold with event-time timers.
+
+State per sensor: the last value and the pending deadline.  Before a reading
+is applied, a deadline at or before its time fires inline; a strict rise (or a
+sensor's first reading) sets a deadline ``interval`` later when none is
+pending; a strict fall clears it; an equal value changes nothing.  A pending
+deadline is registered as an event-time timeout and fires when the watermark
+passes it.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+OUT = StructType.fromDDL("sensor STRING, alert_ms BIGINT")
+STATE = StructType.fromDDL("last DOUBLE, deadline BIGINT")
+
+
+def rising_alert_fold(readings: DataFrame, interval_ms: int) -> DataFrame:
+    """``readings`` must carry sensor, ts_ms, line_id, temperature and a
+    watermarked event-time column."""
+
+    def fold(key, pdfs, state: GroupState):
+        sensor = key[0]
+        last, deadline = state.get if state.exists else (None, None)
+        alerts = []
+        if state.hasTimedOut:
+            if deadline is not None:
+                alerts.append(deadline)
+            state.update((last, None))
+            yield pd.DataFrame({"sensor": [sensor] * len(alerts), "alert_ms": alerts})
+            return
+        mark = state.getCurrentWatermarkMs()
+        if deadline is not None and mark is not None and deadline <= mark:
+            alerts.append(deadline)
+            deadline = None
+        frames = list(pdfs)
+        pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        pdf = pdf.sort_values(["ts_ms", "line_id"], kind="mergesort")
+        for ts, v in zip(pdf["ts_ms"].tolist(), pdf["temperature"].tolist()):
+            if deadline is not None and deadline <= ts:
+                alerts.append(deadline)
+                deadline = None
+            if last is None or v > last:
+                if deadline is None:
+                    deadline = int(ts) + interval_ms
+            elif v < last:
+                deadline = None
+            last = float(v)
+        state.update((last, deadline))
+        if deadline is not None:
+            state.setTimeoutTimestamp(int(deadline))
+        yield pd.DataFrame({"sensor": [sensor] * len(alerts), "alert_ms": alerts})
+
+    return readings.groupBy("sensor").applyInPandasWithState(
+        fold, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
