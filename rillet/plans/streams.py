@@ -280,8 +280,16 @@ def stream_table_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     job = Job(spark, "stream_table_copy")
     suffix = job.root.rsplit("-", 1)[-1]
     source, sink = f"txn_source_{suffix}", f"txn_sink_{suffix}"
-    spark.catalog.createTable(source, path=table_path(base_dir, "account_txns"),
-                              source="parquet", schema=SCHEMAS["account_txns"])
+    import os
+
+    src = table_path(base_dir, "account_txns")
+    options = {}
+    if os.path.isfile(src.replace("file:", "", 1)):
+        # A single-file table: the source table is its folder, filtered to the file.
+        options["pathGlobFilter"] = os.path.basename(src)
+        src = os.path.dirname(src)
+    spark.catalog.createTable(source, path=src, source="parquet",
+                              schema=SCHEMAS["account_txns"], **options)
     spark.catalog.createTable(sink, path=job.out, source="parquet",
                               schema=SCHEMAS["account_txns"])
 
@@ -464,6 +472,20 @@ def rising_alert_stream(spark: SparkSession, base_dir: str, delay_ms: int = 600_
     return out.select("sensor", F.timestamp_millis("alert_ms").alias("alert_ts"))
 
 
+SESSION_SUM_STREAM_SQL = """
+WITH good AS (SELECT point_id, ts_ms, key, value FROM metric_points WHERE value IS NOT NULL),
+marked AS (SELECT *, max(ts_ms) OVER (ORDER BY point_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                      AND 1 PRECEDING) AS seen FROM good),
+kept AS (SELECT * FROM marked WHERE seen IS NULL OR ts_ms >= seen),
+p AS (SELECT *, lag(ts_ms) OVER (PARTITION BY key ORDER BY ts_ms, point_id) AS prev FROM kept),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 5000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY key ORDER BY ts_ms, point_id) AS sid FROM p)
+SELECT key, make_timestamp(min(ts_ms) * 1000) AS session_start,
+       make_timestamp((max(ts_ms) + 5000) * 1000) AS session_end,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS points
+FROM s GROUP BY key, sid
+"""
+
 KV_UPSERT_SQL = """
 SELECT DISTINCT value AS key, 'aaaaa' AS value FROM feed_records WHERE topic = 'member-ids'
 """
