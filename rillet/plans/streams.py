@@ -337,29 +337,64 @@ class GatedStream:
         return self.job.spark.readStream.schema(self.schema).parquet(self.staging)
 
 
-def _views_gate(spark: SparkSession, base_dir: str, name: str, delay_s: int):
+def _closed_view_windows(spark: SparkSession, base_dir: str, name: str, delay_s: int,
+                         size: int, slide: int,
+                         emit: Callable[[DataFrame, int | None, int | None], DataFrame]) -> Job:
+    """Views behind the exact lateness gate; after every micro-batch, the
+    sliding windows closed by the new watermark are emitted once.
+
+    The watermark after a batch is the greatest valid event time so far minus
+    ``delay``.  A window ending at E closes once E is at or below it: every
+    row the gate keeps later lies at or after the watermark, hence after E.
+    The windows closing in a batch, ends in ``(previous mark, new mark]``,
+    are computed with batch operators from the staged views of the last
+    ``size`` seconds, and written to ``<out>/batch=<id>`` with overwrite (a
+    replay rewrites the same rows).  When the input ends all remaining windows
+    close.  No per-window state is held between batches.
+    """
+    from rillet.streaming.lateness import previous_mark
+
     job = Job(spark, name)
-    actions_stream = (read_table_stream(spark, base_dir, "user_actions")
-                      .dropDuplicates(["seq"]))
+    staging, marks = f"{job.root}/staging", f"{job.root}/marks"
+    stream = read_table_stream(spark, base_dir, "user_actions").dropDuplicates(["seq"])
     valid = F.col("ts_s") < actions.MAX_EPOCH_SECONDS
-    gate = GatedStream(job, F.col("ts_s"), "seq", delay_s,
-                       keep=actions.is_view(F.col("behavior")) & valid, advances=valid)
-    gate.run_gate(actions_stream)
-    gate.close_with_sentinel({"seq": 2 ** 62, "item_id": None, "behavior": actions.VIEW,
-                              "ts_s": SENTINEL_SECONDS, "user_id": None})
-    return job, gate
-
-
-def _stream_view_counts(gate: GatedStream, delay_s: int, size: int, slide: int) -> DataFrame:
-    """Per item and window end, views of the staged stream (fan-out to each
-    window end, watermark on the window end)."""
-    views = gate.staged()
-    pane = F.floor(F.col("ts_s") / slide).cast("bigint")
-    ends = F.sequence(pane + 1, pane + size // slide)
-    fanned = views.select("item_id", F.explode(ends).alias("e")).select(
-        "item_id", F.timestamp_seconds(F.col("e") * slide).alias("window_end"))
-    return (fanned.withWatermark("window_end", f"{delay_s + size + slide} seconds")
-            .groupBy("window_end", "item_id").agg(F.count(F.lit(1)).alias("view_count")))
+
+    def history(lo: int | None, hi: int | None) -> DataFrame:
+        views = spark.read.schema(SCHEMAS["user_actions"]).parquet(staging)
+        if lo is not None:
+            views = views.where(F.col("ts_s") >= lo - size)
+        if hi is not None:
+            views = views.where(F.col("ts_s") < hi)
+        return views
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        gate_batch(batch, batch_id, F.col("ts_s"), "seq", delay_s, staging, marks,
+                   counts_for_mark=valid, keep=actions.is_view(F.col("behavior")) & valid)
+        before = previous_mark(spark, marks, batch_id)
+        after = previous_mark(spark, marks, batch_id + 1)
+        if after is None:
+            return
+        lo = None if before is None else before - delay_s
+        hi = after - delay_s
+        if lo is not None and hi <= lo:
+            return
+        emit(history(lo, hi), lo, hi).write.mode("overwrite").parquet(
+            f"{job.out}/batch={batch_id}")
+
+    drain(job.batch_sink(stream, sink, stage="gate"))
+    last = previous_mark(spark, marks, 2 ** 62)
+    lo = None if last is None else last - delay_s
+    emit(history(lo, None), lo, None).write.mode("overwrite").parquet(f"{job.out}/batch=end")
+    return job
+
+
+def _ends_between(end_s: Column, lo: int | None, hi: int | None) -> Column:
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (end_s > lo)
+    if hi is not None:
+        cond = cond & (end_s <= hi)
+    return cond
 
 
 def sliding_view_count_stream(spark: SparkSession, base_dir: str, delay_s: int = 4 * 3600,
@@ -367,27 +402,33 @@ def sliding_view_count_stream(spark: SparkSession, base_dir: str, delay_s: int =
                               slide: int = actions.SLIDE_SECONDS) -> DataFrame:
     """Streaming views per item and sliding window, each window appended once
     when closed; late views are dropped and counted."""
-    job, gate = _views_gate(spark, base_dir, "sliding_view_count_stream", delay_s)
-    counts = _stream_view_counts(gate, delay_s, size, slide)
-    drain(job.file_sink(counts, stage="windows"))
-    return job.read_out().where(F.col("item_id").isNotNull()).select(
-        "item_id", "window_end", "view_count")
+    from rillet.operators.windows import sliding_window_counts
+
+    def emit(views: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+        counts = sliding_window_counts(views, ["item_id"], F.col("ts_s"), size, slide)
+        return counts.where(_ends_between(F.col("window_end"), lo, hi)).select(
+            "item_id", F.timestamp_seconds("window_end").alias("window_end"),
+            F.col("count").alias("view_count"))
+
+    job = _closed_view_windows(spark, base_dir, "sliding_view_count_stream", delay_s, size,
+                               slide, emit)
+    return _read_batches(spark, job.out, ["item_id", "window_end", "view_count"])
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay_s: int = 4 * 3600,
                      size: int = actions.WINDOW_SECONDS,
                      slide: int = actions.SLIDE_SECONDS) -> DataFrame:
-    """Streaming top ``n`` items per sliding window.  A closed window end's
-    counts all leave the aggregation in the same micro-batch, so ranking them
-    inside ``foreachBatch`` is exact."""
-    job, gate = _views_gate(spark, base_dir, "hot_items_stream", delay_s)
-    counts = _stream_view_counts(gate, delay_s, size, slide).where(F.col("item_id").isNotNull())
-    write = _write_batch(job.out)
+    """Streaming top ``n`` items per sliding window, each window emitted once
+    when the watermark closes it."""
+    from rillet.operators.windows import sliding_top_n
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write(actions.rank_hot_items(batch, n), batch_id)
+    def emit(views: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+        top = sliding_top_n(views, "item_id", F.col("ts_s"), size, slide, n)
+        return top.where(_ends_between(F.col("window_end"), lo, hi)).select(
+            F.timestamp_seconds("window_end").alias("window_end"), F.col("rnk").cast("int"),
+            "item_id", F.col("count").alias("view_count"))
 
-    drain(job.batch_sink(counts, sink, stage="rank"))
+    job = _closed_view_windows(spark, base_dir, "hot_items_stream", delay_s, size, slide, emit)
     return _read_batches(spark, job.out, ["window_end", "rnk", "item_id", "view_count"])
 
 

@@ -36,7 +36,8 @@ def _marks(spark, marks: str) -> DataFrame:
         return spark.createDataFrame([], MARK_SCHEMA)
 
 
-def _previous_mark(spark, marks: str, batch_id: int):
+def previous_mark(spark, marks: str, batch_id: int):
+    """Greatest event time seen by batches before ``batch_id`` (or None)."""
     row = _marks(spark, marks).where(F.col("batch") < batch_id).agg(F.max("max_t")).first()
     return row[0]
 
@@ -58,7 +59,7 @@ def gate_batch(batch: DataFrame, batch_id: int, t: Column, order: str, delay: in
     every row.
     """
     spark = batch.sparkSession
-    prior = _previous_mark(spark, marks, batch_id)
+    prior = previous_mark(spark, marks, batch_id)
     adv = counts_for_mark if counts_for_mark is not None else F.lit(True)
     tagged = batch.withColumn("__t", t).withColumn("__adv", F.when(adv, F.col("__t")))
     marked = running(tagged, [], [order], width_bucket(F.col(order), bucket_width),
