@@ -1,14 +1,15 @@
 """User code over all rows of one key and time window.
 
-Rows are grouped by key and window with ``groupBy(...).applyInPandas``; the
-function receives the key, the window bounds and the window's rows as a
-pandas frame and returns any number of rows of the declared schema.  Only one
-key and window is in memory at a time in a task.
+Rows are partitioned by (key, window) and sorted, then each task walks its
+Arrow batches and calls the function once per group; a group that spans two
+batches is carried over to the next.  This avoids Spark's per-group call
+overhead while still handing the function every row of its group at once.
+One group must fit in a task's memory, which the window length bounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,34 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], ts: Column, size: str,
     ``window_end``; ``key_tuple`` is ``(*keys, window_start, window_end)``.
     """
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
-    framed = df.withColumn("__w", w).select(
-        "*", F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end")
-    ).drop("__w")
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(
-        lambda key, pdf: fn(key, pdf), schema)
+    group = [*keys, "window_start", "window_end"]
+    framed = (df.withColumn("__w", w)
+              .select("*", F.col("__w.start").alias("window_start"),
+                      F.col("__w.end").alias("window_end")).drop("__w")
+              .repartition(*group).sortWithinPartitions(*group))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for b in batches:
+            if carry is not None and len(carry):
+                b = pd.concat([carry, b], ignore_index=True)
+            if b.empty:
+                continue
+            last = b.iloc[-1][group]
+            tail = (b[group] == last.values).all(axis=1)
+            carry, done = b[tail], b[~tail]
+            out = _apply_groups(done, group, fn)
+            if out is not None:
+                yield out
+        if carry is not None and len(carry):
+            out = _apply_groups(carry, group, fn)
+            if out is not None:
+                yield out
+
+    return framed.mapInPandas(run, schema)
+
+
+def _apply_groups(rows: pd.DataFrame, group: list[str], fn) -> pd.DataFrame | None:
+    parts = [fn(tuple(k), g) for k, g in rows.groupby(group, sort=False, dropna=False)]
+    parts = [p for p in parts if p is not None and len(p)]
+    return pd.concat(parts, ignore_index=True) if parts else None

@@ -348,6 +348,15 @@ SELECT message, make_timestamp((time_long // 20000) * 20000000) AS window_start,
 FROM typed WHERE message IS NOT NULL GROUP BY 1, 2, 3
 """
 
+WINDOW_APPLY_SQL = f"""
+WITH {APP_MESSAGES_CTE}
+SELECT message, make_timestamp((epoch_us(ts) // 20000000) * 20000000) AS window_start,
+       make_timestamp((epoch_us(ts) // 20000000 + 1) * 20000000) AS window_end,
+       CAST(arg_min(partition, (ts, partition, "offset")) AS INTEGER) AS first_partition,
+       arg_min("offset", (ts, partition, "offset")) AS first_offset, count(*) AS count
+FROM typed WHERE message IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 RULES_CTE = """
 rules AS (
   SELECT partition, "offset", ts, CAST(value ->> '$.length' AS INTEGER) AS "limit"

@@ -3,7 +3,7 @@
 import pytest
 
 from rillet.plans import actions, feed, metrics, profiles, readings, shop, spend, text
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duck
 
 CASES = [
     (actions.hot_items, actions.HOT_ITEMS_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (feed.rule_history, feed.RULE_HISTORY_SQL),
     (feed.rule_filtered_word_count, feed.RULE_FILTERED_WORD_COUNT_SQL),
     (feed.profile_enrichment, feed.PROFILE_ENRICHMENT_SQL),
+    (feed.window_apply, feed.WINDOW_APPLY_SQL),
     (metrics.count_window_sum, metrics.COUNT_WINDOW_SUM_SQL),
     (metrics.sliding_count_window_sum, metrics.SLIDING_COUNT_WINDOW_SUM_SQL),
     (metrics.count_window_avg, metrics.COUNT_WINDOW_AVG_SQL),
@@ -53,3 +54,28 @@ def test_small_tables(spark, sf_small, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_odd_tables(spark, odd_dir, fn, sql):
     assert_matches(fn(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rising_alert_matches_sequential_model(spark, sf_small, odd_dir, which):
+    base = sf_small if which == "small" else odd_dir
+    r = duck(readings.PARSE_READINGS_SQL, base).sort_values(["sensor", "ts_ms", "line_id"])
+    end = r["ts_ms"].max()
+    want = set()
+    for s, g in r.groupby("sensor"):
+        last, deadline = None, None
+        for ts, v in zip(g["ts_ms"], g["temperature"]):
+            if deadline is not None and deadline <= ts:
+                want.add((s, int(deadline)))
+                deadline = None
+            if last is None or v > last:
+                if deadline is None:
+                    deadline = ts + 10000
+            elif v < last:
+                deadline = None
+            last = v
+        if deadline is not None and deadline <= end:
+            want.add((s, int(deadline)))
+    got = {(x.sensor, int(round(x.alert_ts.timestamp() * 1000)))
+           for x in readings.rising_alert(spark, base).collect()}
+    assert got == want
