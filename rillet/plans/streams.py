@@ -94,10 +94,12 @@ def stream_occurrences(lines: DataFrame) -> DataFrame:
 WORD_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, count BIGINT"
 
 
-def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, base_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per word occurrence with the word's count so far, over a stream."""
     job = Job(spark, "stream_word_count")
-    occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines"))
+    occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines",
+                                               max_files_per_trigger))
     counted = running_count(occ, ["word"], ["line_id", "pos"], WORD_COUNT_SCHEMA)
     drain(job.file_sink(counted))
     return job.read_out()
@@ -232,10 +234,11 @@ def profile_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- metric points
 
-def count_window_sum_stream(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
+def count_window_sum_stream(spark: SparkSession, base_dir: str, size: int = 5,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Complete groups of ``size`` points per key, each emitted once when full."""
     job = Job(spark, "count_window_sum_stream")
-    points = (read_table_stream(spark, base_dir, "metric_points")
+    points = (read_table_stream(spark, base_dir, "metric_points", max_files_per_trigger)
               .where(F.col("value").isNotNull()))
     sums = count_window_sums(points, ["key"], "point_id", "value", size,
                              "key STRING, window_no BIGINT, first_point_id BIGINT, "
@@ -452,11 +455,12 @@ def hourly_spend_stream(spark: SparkSession, base_dir: str, delay_s: int = 2 * 3
 
 
 def session_sum_stream(spark: SparkSession, base_dir: str, delay_ms: int = 0,
-                       gap_ms: int = metrics.SESSION_GAP_MS) -> DataFrame:
+                       gap_ms: int = metrics.SESSION_GAP_MS,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Gap sessions per key behind an exact zero-delay lateness gate; sessions
     are appended once closed and all are closed at the end of input."""
     job = Job(spark, "session_sum_stream")
-    points = (read_table_stream(spark, base_dir, "metric_points")
+    points = (read_table_stream(spark, base_dir, "metric_points", max_files_per_trigger)
               .where(F.col("value").isNotNull()))
     gate = GatedStream(job, F.col("ts_ms"), "point_id", delay_ms)
     gate.run_gate(points)
