@@ -171,12 +171,11 @@ def confirmed_links(texts: DataFrame, words: int, threshold: Fraction) -> DataFr
     return work.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of docs.
+def row_components(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """doc_id, text_hash, n_shingles and component_id for every row of docs.
 
     Texts without words (null, empty, blank) have no shingle and stay on their own, as do
-    rows without doc_id, whose component is null. Repeated rows each give a row. Other
-    columns are left out. Nodes are 64-bit digests of whole sets.
+    rows without doc_id, whose component is null. Nodes are 64-bit digests of whole sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
@@ -197,11 +196,37 @@ def near_duplicates(docs: DataFrame, words: int, threshold: Fraction) -> DataFra
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     owner = known.join(smallest, "component").select("node", "component_id")
-    return (sets.select("doc_id", "n_shingles", F.when(grouped, F.col("node")).alias("node"))
+    return (sets.select("doc_id", "text_hash", "n_shingles", F.when(grouped, F.col("node")).alias("node"))
             .join(owner, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "text_hash", "n_shingles",
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of docs.
+
+    `component_id` is the smallest doc_id that chains of similar documents reach; that
+    document is kept. Repeated rows each give a row. Other columns are left out.
+    """
+    return row_components(docs, words, threshold).drop("text_hash").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_duplicates(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """One row of each component, with all its columns.
+
+    Rows without doc_id or words are components of their own. Rows that repeat both doc_id
+    and text count as one.
+    """
+    found = stored(row_components(docs, words, threshold), "row-components")
+    grouped = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    gone = found.where(grouped & (F.col("doc_id") != F.col("component_id"))).select(
+        F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
+    kept = docs.join(gone, (F.col("doc_id") == F.col("gone_id"))
+                     & (F.xxhash64("text") == F.col("gone_hash")), "left_anti")
+    # Ids hardly ever repeat, so the texts are only moved to find repeats if there are any.
+    repeated = found.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -316,7 +316,8 @@ def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
             ":", s["kind"], s["start"], s["end"])), ",")
 
     plain = F.filter("found", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
               for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"),
                         written(F.col("found")).alias("spans"))

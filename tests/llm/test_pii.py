@@ -93,3 +93,20 @@ def test_odd_rows_and_masking(spark, weights):
         got = spans.withColumn("masked", pii.masked(F.col("text"), F.col("spans"))).collect()
         assert sorted((str(r.masked), len(r.spans)) for r in got) == sorted(
             [("None", 0), ("", 0), ("", 0), ("no data", 0), ("\U0001f600 [EMAIL], [IP]", 2)])
+
+
+def test_counts_and_digest_of_stored_documents(spark, odd_dir):
+    import hashlib
+
+    texts = {}
+    for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect():
+        texts.setdefault(r.doc_id, []).append(r.text or "")
+    seen = 0
+    for r in pii.document_spans(spark, odd_dir).collect():
+        plain = [sorted(plain_search(t)) for t in texts[r.doc_id]]
+        digests = [hashlib.sha256(",".join(f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in p).encode()).hexdigest()
+                   for p in plain]
+        spans = plain[digests.index(r.base_sha256)]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in range(4)]
+        seen += len(spans)
+    assert seen
