@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.components import stored
-from rillet.llm.texts import read_table
+from rillet.llm.texts import bound, read_table
 
 WINDOW = 5
 SHARE = 0.8
@@ -48,12 +48,15 @@ def template(valued: Column) -> Column:
 
 def windows(valued: Column) -> Column:
     """Every window: its place, hash and words, unless it has fewer than two plain words."""
-    words, plain = F.split(valued, " "), F.split(template(valued), " ")
-    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-                    ).otherwise(F.array().cast("array<int>"))
-    found = F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.array_join(F.slice(plain, i, WINDOW), " ").alias("window"),
-        F.slice(words, i, WINDOW).alias("words")))
+    def cut(w: Column) -> Column:
+        places = F.when(F.size(w["words"]) >= WINDOW, F.sequence(F.lit(1), F.size(w["words"]) - WINDOW + 1)
+                        ).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.struct(
+            i.alias("place"), F.array_join(F.slice(w["plain"], i, WINDOW), " ").alias("window"),
+            F.slice(w["words"], i, WINDOW).alias("words")))
+
+    found = bound(valued, lambda v: bound(F.struct(
+        F.split(v, " ").alias("words"), F.split(template(v), " ").alias("plain")), cut))
     return F.filter(found, lambda w: telling(w["window"]))
 
 

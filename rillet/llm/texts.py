@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_ROWS = 4096
 BATCH_BYTES = 8 << 20
@@ -35,6 +36,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value), with the value computed once for each row.
+
+    Spark computes an expression inside a lambda anew for each element, which is quadratic
+    in a text's length if the expression is an array over the whole text.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def tokenizer_file(path: str | None = None) -> str:
     """The given tokenizer file, or the word tokenizer in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
