@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rillet.llm.texts import read_table
+from rillet.llm.texts import bound, read_table
 
 SECTION = 8
 LEAF_DIGITS = 8
@@ -23,26 +23,26 @@ def digest(parts: Column) -> Column:
     return F.md5(F.array_join(parts, ""))
 
 
-def tree(text: Column) -> Column:
-    """Struct of `root`, `sections`, `paragraphs` (arrays of digests) and `leaves`.
-
-    A null text has the tree of the empty text. The leaves are grouped by paragraph.
-    """
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "(?<=\n)"),
-                         lambda p: F.transform(F.split(p, r"(?<=[.!?] )"), F.md5))
-    return F.struct(leaves.alias("leaves"), F.transform(leaves, digest).alias("paragraphs"))
+def leaves_by_paragraph(text: Column) -> Column:
+    """Digests of the sentences of each paragraph; a null text is the empty text."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "(?<=\n)"),
+                       lambda p: F.transform(F.split(p, r"(?<=[.!?] )"), F.md5))
 
 
-def sections(paragraphs: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION)),
-                       lambda i: digest(F.slice(paragraphs, i, SECTION)))
+def root(paragraphs: Column) -> Column:
+    """The digest over all sections, from the digests of the paragraphs."""
+    sections = F.transform(F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION)),
+                           lambda i: digest(F.slice(paragraphs, i, SECTION)))
+    return digest(sections)
 
 
 def fingerprint(text: Column) -> Column:
     """The written fingerprint of a whole text."""
-    t = tree(text)
-    leaves = F.transform(F.flatten(t["leaves"]), lambda x: F.substring(x, 1, LEAF_DIGITS))
-    return F.concat(digest(sections(t["paragraphs"])), F.lit(":"), F.array_join(leaves, ","))
+    def written(leaves: Column) -> Column:
+        short = F.transform(F.flatten(leaves), lambda x: F.substring(x, 1, LEAF_DIGITS))
+        return F.concat(bound(F.transform(leaves, digest), root), F.lit(":"), F.array_join(short, ","))
+
+    return bound(leaves_by_paragraph(text), written)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -55,8 +55,9 @@ def likeness(left: Column, right: Column) -> Column:
 def differing(left: Column, right: Column) -> Column:
     """Places (from 0) of the leaves of `left` that `right` does not have at the same place."""
     a, b = (F.split(F.substring_index(x, ":", -1), ",") for x in (left, right))
-    places = F.sequence(F.lit(0), F.size(a) - 1)
-    return F.filter(places, lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i)))
+    return bound(F.struct(a.alias("a"), b.alias("b")), lambda t: F.filter(
+        F.sequence(F.lit(0), F.size(t["a"]) - 1),
+        lambda i: ~F.get(t["a"], i).eqNullSafe(F.get(t["b"], i))))
 
 
 def with_following(docs: DataFrame, columns: list[str]) -> DataFrame:
