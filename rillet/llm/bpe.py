@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rillet.llm.texts import ChunkIds, WordRules, read_table, tokenizer_file
 
 NEVER = 1 << 30
-PAIRS_KEPT = 1_000_000
+PAIRS_KEPT = 300_000
 
 
 class PrefixEncoder:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 BATCH_ROWS = 4096
 BATCH_BYTES = 8 << 20
-GENERATION = 250_000
+GENERATION = 100_000
 LONGEST_CACHED = 48
 
 # What the word tokenizer's rule file calls white space; str.split() also cuts at the
