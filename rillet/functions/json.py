@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+AFTER = "after the record"
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
 
-    The VARIANT parser stops after the first complete value, so text with
-    trailing non-blank characters after the closing brace is rejected here.
+    The VARIANT parser stops after the first complete value.  The text is
+    therefore parsed as the first element of an array whose second and last
+    element is a known string; anything else after the object displaces it.
     """
-    v = F.try_parse_json(text)
-    closed = text.rlike(r"\}\s*\z")
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & closed, v)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{AFTER}"]')))
+    value = F.try_variant_get(v, "$[0]", "variant")
+    alone = ((F.try_variant_get(v, "$[1]", "string") == AFTER)
+             & F.try_variant_get(v, "$[2]", "variant").isNull())
+    return F.when(F.schema_of_variant(value).startswith("OBJECT") & alone, value)
 
 
 def _path(name: str) -> str:
@@ -52,5 +58,5 @@ def integer_or_digits_field(obj: Column, name: str) -> Column:
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(obj, path, "string")
     return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(obj, path, "bigint"))
-            .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"),
+            .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"),
                   as_text.try_cast("bigint")))

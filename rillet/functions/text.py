@@ -40,9 +40,9 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index - 1)
 
 
-DECIMAL_INT = r"^-?[0-9]+$"
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_INT = r"^-?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_long(text: Column, pattern: str = DECIMAL_INT) -> Column:

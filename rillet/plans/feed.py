@@ -25,6 +25,7 @@ from rillet.operators.running import Prefix, micros_bucket, running
 from rillet.operators.window_apply import apply_per_window
 from rillet.operators.windows import time_window_aggregates
 from rillet.plans.actions import latest_profiles_by_id
+from rillet.session import prepare_session
 from rillet.sources.tables import read_table
 
 APP_MESSAGES = "app-messages"
@@ -68,6 +69,7 @@ def parse_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def app_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare_session(spark)
     records = topic_records(read_table(spark, base_dir, "feed_records"), [APP_MESSAGES])
     return parse_messages(records)[0]
 
@@ -117,20 +119,30 @@ def arrival_sliding_count(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "10 seconds")
 
 
+# The end of the year 9999; times beyond it are unusable.
+LAST_MILLIS = 253_402_300_799_999
+
+
 def message_event_time_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per text in 20-second tumbling windows of the carried event
     time (``timeLong`` in epoch ms, 0 when unusable)."""
     msgs = app_messages(spark, base_dir)
-    return _message_window_counts(msgs, F.timestamp_millis("time_long"), "20 seconds")
+    usable = F.when(F.abs("time_long") <= LAST_MILLIS, F.col("time_long")).otherwise(0)
+    return _message_window_counts(msgs, F.timestamp_millis(usable), "20 seconds")
 
 
 def valid_rules(records: DataFrame) -> DataFrame:
-    """Length rules whose value is a JSON object with an integer ``length``."""
+    """Length rules whose value is a JSON object with an integer ``length``.
+
+    A length beyond 32 bits counts as the nearest 32-bit number, which holds for
+    the same words.
+    """
     obj = parse_object(F.col("value"))
     limit = integer_field(obj, "length")
     return (records.select("partition", "offset", "ts", limit.alias("limit"))
             .where(F.col("limit").isNotNull())
-            .select("partition", "offset", "ts", F.col("limit").cast("int").alias("limit")))
+            .select("partition", "offset", "ts", F.greatest(F.lit(-(1 << 31)), F.least(
+                F.lit((1 << 31) - 1), F.col("limit"))).cast("int").alias("limit")))
 
 
 def rule_history(spark: SparkSession, base_dir: str) -> DataFrame:

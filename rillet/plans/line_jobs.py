@@ -16,6 +16,7 @@ from rillet.functions.text import DECIMAL_INT, PLAIN_DECIMAL, field, parse_long,
 from rillet.operators.running import Prefix, running, width_bucket
 from rillet.plans import metrics
 from rillet.plans.streams import SENTINEL_SECONDS, GatedStream, Job, _sessions_from_staging
+from rillet.sources.tables import stored_rows
 from rillet.sources.text import number_lines, stream_files
 from rillet.streaming.runner import drain
 from rillet.streaming.lateness import gate_batch
@@ -33,10 +34,7 @@ class LineCounter:
         self.spark, self.root = spark, root
 
     def before(self, batch_id: int) -> int:
-        try:
-            counts = self.spark.read.schema(COUNT_SCHEMA).parquet(self.root)
-        except Exception:
-            return 0
+        counts = stored_rows(self.spark, self.root, COUNT_SCHEMA)
         v = counts.where(F.col("batch") < batch_id).agg(F.sum("lines")).first()[0]
         return int(v or 0)
 

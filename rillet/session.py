@@ -41,9 +41,14 @@ def build_session(app_name: str = "rillet", master: str | None = None,
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings every job relies on (UTC time, AQE)."""
+    """Apply the runtime SQL settings every job relies on.
+
+    These are UTC time, adaptive execution, and that the last one of repeated JSON
+    fields counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -85,14 +85,19 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     micro-batch.  The file source is replayable, so a restarted query resumes
     after the last committed file.
     """
-    import os
-
-    path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.replace("file:", "", 1)
-    if "://" not in path and os.path.isfile(local):
-        return (reader.option("pathGlobFilter", os.path.basename(local))
-                .parquet(os.path.dirname(local)))
-    return reader.parquet(path)
+    # As a glob, the path may name a file or a folder on any file system.
+    return reader.parquet(table_path(base_dir, name)[:-1] + "[t]")
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has stored under ``path``; a path that does not exist holds no rows.
+
+    Any other failure is raised: state that cannot be read is not empty state.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -24,16 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.running import Prefix, running, width_bucket
-
+from rillet.sources.tables import stored_rows
 
 MARK_SCHEMA = "batch BIGINT, max_t BIGINT, late BIGINT"
 
 
 def _marks(spark, marks: str) -> DataFrame:
-    try:
-        return spark.read.schema(MARK_SCHEMA).parquet(marks)
-    except Exception:
-        return spark.createDataFrame([], MARK_SCHEMA)
+    return stored_rows(spark, marks, MARK_SCHEMA)
 
 
 def previous_mark(spark, marks: str, batch_id: int):

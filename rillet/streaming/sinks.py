@@ -3,8 +3,7 @@
 Micro-batches can be replayed after a failure.  Each sink here derives what it
 writes for batch ``b`` only from the batch and the state after batch ``b - 1``,
 and writes it to a folder named after ``b`` with overwrite, so a replay
-rewrites the same result.  A small pointer file, replaced atomically after the
-write, names the current version.
+rewrites the same result.  The folder with the greatest number is current.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.sources.tables import stored_rows
+
 
 class VersionedTable:
     """A keyed table kept as one parquet folder ``v=<batch>`` per micro-batch.
@@ -24,10 +25,7 @@ class VersionedTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _latest_version(self, before: int | None = None) -> int | None:
-        try:
-            versions = self.spark.read.parquet(self.root).select("v").distinct()
-        except Exception:
-            return None
+        versions = stored_rows(self.spark, self.root, "v INT").distinct()
         if before is not None:
             versions = versions.where(F.col("v") < before)
         return versions.agg(F.max("v")).first()[0]

@@ -1,9 +1,12 @@
 """Splitting and JSON expressions on small made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.text import split_keep_inner, tokens
+from rillet.functions.text import parse_double, parse_long, split_keep_inner, tokens
+from rillet.plans.feed import valid_rules
+from rillet.sources.tables import stored_rows
 
 
 def test_tokens_follow_split_rule(spark):
@@ -37,3 +40,29 @@ def test_json_objects_and_field_types(spark):
     assert rows[5] == (True, None, 123)
     assert rows[6] == (True, None, 12)
     assert rows[7] == (True, None, None)
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Made-up broker values with something after, or besides, the object.
+    vals = ['{"a":1} x}', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}, 2, {}',  {"a":{"b":[1]}} ', '{"a":1,"a":2}']
+    df = spark.createDataFrame([(v,) for v in vals], "value STRING")
+    got = [r[0] for r in df.select(J.parse_object(F.col("value")).isNotNull()).collect()]
+    assert got == [False] * 5 + [True] * 2
+
+
+def test_numbers_with_a_trailing_line_break_do_not_parse(spark):
+    df = spark.createDataFrame([("29.0\r",), ("29\n",), ("29",)], "v STRING")
+    got = df.select(parse_double(F.col("v")), parse_long(F.col("v"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (29.0, 29)]
+
+
+def test_rules_and_state_at_the_limits(spark, tmp_path):
+    rules = valid_rules(spark.createDataFrame(
+        [(0, 1, None, '{"length":3000000000}'), (0, 2, None, '{"length":7}')],
+        "partition INT, offset BIGINT, ts TIMESTAMP, value STRING"))
+    assert sorted(r.limit for r in rules.collect()) == [7, 2**31 - 1]
+    assert stored_rows(spark, f"{tmp_path}/none", "v INT").count() == 0
+    (tmp_path / "state").mkdir()
+    (tmp_path / "state" / "part-0.parquet").write_text("made up: not a Parquet file")
+    with pytest.raises(Exception, match="part-0|Parquet|parquet"):
+        stored_rows(spark, f"{tmp_path}/state", "v INT").count()
