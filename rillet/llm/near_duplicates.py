@@ -28,7 +28,7 @@ from rillet.llm.texts import read_table
 
 MISSED = 1e-6
 DEVIATIONS = 6
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def band_rows(threshold: float) -> int:
