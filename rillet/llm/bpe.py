@@ -180,8 +180,8 @@ def encoded(text: Column, path: str | None = None) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())],
                 ["token_ids", "decoded"])
-        # Workers live on for other stages, which need the memory more than a second's load.
-        text_codec.cache_clear()
+        # Workers live on for other stages, which need the memory that Arrow holds back.
+        pa.default_memory_pool().release_unused()
 
     return encode(text)
 

@@ -31,7 +31,7 @@ SAMPLE_CHARS = 20_000
 EXAMPLES = 2400
 WINDOW = 96
 STRIDE = 48
-BATCH_WINDOWS = 2048
+BATCH_WINDOWS = 512
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

@@ -13,9 +13,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_ROWS = 4096
-BATCH_BYTES = 8 << 20
-GENERATION = 100_000
+BATCH_ROWS = 1024
+BATCH_BYTES = 2 << 20
+GENERATION = 75_000
 LONGEST_CACHED = 48
 
 # What the word tokenizer's rule file calls white space; str.split() also cuts at the
