@@ -109,7 +109,7 @@ def collect_bags(texts: list[str]) -> tuple[Bags, np.ndarray, np.ndarray]:
         cuts, text = passages(piece)
         passage = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(piece.letters))))
         for bucket, inside in subwords(piece.letters):
-            owners.append(first + passage[: len(bucket)][inside])
+            owners.append((first + passage[: len(bucket)][inside]).astype(np.int32))
             grams.append(bucket[inside])
         texts_of.append(text)
         first += len(cuts)
