@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from rillet.functions.text import DECIMAL_INT, PLAIN_DECIMAL, field, parse_long, split_keep_inner
 from rillet.operators.running import Prefix, running, width_bucket
 from rillet.plans import metrics
-from rillet.plans.streams import SENTINEL_SECONDS, GatedStream, Job, _sessions_from_staging
+from rillet.plans.streams import Job, gap_sessions
 from rillet.sources.tables import stored_rows
 from rillet.sources.text import number_lines, stream_files
 from rillet.streaming.runner import drain
-from rillet.streaming.lateness import gate_batch
 from rillet.streaming.sinks import VersionedTable
 
 MONEY = "decimal(38,10)"
@@ -62,25 +61,20 @@ def session_sums_from_lines(spark: SparkSession, folder: str,
     stream; a line earlier in time than any earlier line is dropped."""
     job = Job(spark, "session_sum_lines_job")
     counter = LineCounter(spark, f"{job.root}/line_counts")
-    gate = GatedStream(job, F.col("ts_ms"), "line_no", 0)
+    sessions = gap_sessions(spark, job.root, 0, gap_ms)
 
     def sink(files: DataFrame, batch_id: int) -> None:
         first = counter.before(batch_id) + 1
         lines = number_lines(files, first).cache()
         try:
             parsed = parse_timed_values(lines)
-            gate_batch(parsed, batch_id, F.col("ts_ms"), "line_no", 0, gate.staging, gate.marks)
+            sessions.add(parsed, batch_id, F.col("ts_ms"), "line_no")
             counter.record(batch_id, lines.count())
         finally:
             lines.unpersist()
 
-    drain(job.batch_sink(stream_files(spark, folder), sink, stage="gate"))
-    gate.schema = parse_timed_values(
-        spark.createDataFrame([], "line_no BIGINT, line STRING")).schema
-    gate.close_with_sentinel({"line_no": 2 ** 62, "ts_ms": SENTINEL_SECONDS * 1000,
-                              "key": None, "value": 0})
-    out = _sessions_from_staging(job, gate, 0, gap_ms, with_points=False)
-    return out.select("key", "session_start", "session_end", "total")
+    drain(job.batch_sink(stream_files(spark, folder), sink))
+    return sessions.read().drop("points")
 
 
 def parse_takings(lines: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def _alerts_frame(rows: pd.DataFrame, interval: int) -> pd.DataFrame:
 
 
 def rising_alerts(readings: DataFrame, interval_ms: int = ALERT_INTERVAL_MS,
-                  bucket_width: int = TIME_BUCKET_MS) -> DataFrame:
+                  bucket_width: int = TIME_BUCKET_MS, until_ms: int | None = None) -> DataFrame:
     """sensor, alert_ts for every rise not followed by a fall within the interval.
 
     A strict fall clears any pending deadline, so the readings between two
@@ -128,7 +128,8 @@ def rising_alerts(readings: DataFrame, interval_ms: int = ALERT_INTERVAL_MS,
     numbered with two bucketed running passes (previous value, then a running
     count of falls); each run is then folded sequentially in Python, with many
     runs per Arrow batch.  A run's deadline can still fire at the fall that
-    ends it, or at the end of input if at or before the greatest reading time.
+    ends it, or at the end of input if at or before the greatest reading time or,
+    where given, ``until_ms``.
     """
     order = ["ts_ms", "line_id"]
     bucket = width_bucket(F.col("ts_ms"), bucket_width)
@@ -143,7 +144,8 @@ def rising_alerts(readings: DataFrame, interval_ms: int = ALERT_INTERVAL_MS,
                    [Prefix("run", "sum", "fall")])
     starts = runs.groupBy("sensor", "run").agg(F.min("ts_ms").alias("first_ts"))
     # One row holding the greatest reading time, attached through a constant key.
-    end_of_input = readings.agg(F.max("ts_ms").alias("end_ts")).withColumn("__one", F.lit(1))
+    end_of_input = readings.agg(
+        (F.max("ts_ms") if until_ms is None else F.lit(until_ms)).alias("end_ts")).withColumn("__one", F.lit(1))
     closing = (starts.withColumn("next_start", F.lead("first_ts").over(
         Window.partitionBy("sensor").orderBy("run")))
         .withColumn("__one", F.lit(1))

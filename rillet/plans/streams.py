@@ -7,17 +7,18 @@ Three shapes recur:
   is exactly-once through its own commit log;
 * ``foreachBatch`` jobs that write ``<out>/batch=<id>`` with overwrite or a
   versioned table, so a replayed micro-batch rewrites the same data;
-* event-time windows behind the exact lateness gate
-  (``rillet.streaming.lateness``): the gate writes on-time rows to a staging
-  folder, a second query aggregates the staging stream with a watermark in
-  append mode, and a far-future sentinel row closes every window at the end.
+* event-time jobs behind the exact lateness gate, which emit windows, sessions
+  and alerts as the watermark closes them (``rillet.streaming.closing``).
 
-All state, checkpoints and outputs live under ``spark.checkpoint.dir``.
+Every job takes ``job_dir``, the folder of its checkpoint, state and results.  A later
+call with the same folder, also from a new process, reads only what has arrived since
+and returns the results of all input.  Without it each call starts anew in a folder
+under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import datetime
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,26 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import tokens
+from rillet.operators.windows import sliding_top_n, sliding_window_counts
 from rillet.plans import actions, feed, metrics
-from rillet.plans.readings import ALERT_INTERVAL_MS, parse_reading_lines
+from rillet.plans.readings import ALERT_INTERVAL_MS, parse_reading_lines, rising_alerts
 from rillet.session import scratch_path
 from rillet.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
+from rillet.streaming.closing import ClosingStream
 from rillet.streaming.folds import count_window_sums, running_count, running_decimal_sum
-from rillet.streaming.lateness import gate_batch, late_counts
 from rillet.streaming.runner import drain, drain_with_restarts
 from rillet.streaming.sinks import VersionedTable, upsert_counts, upsert_last_write
 
 MONEY = "decimal(38,10)"
-# A far-future event time (year 2200) used to close all windows at end of input.
-SENTINEL_SECONDS = 7_258_118_400
+HOUR_US = 3_600_000_000
 
 
 class Job:
-    """Folders of one streaming job run: checkpoint, output, staging."""
+    """Folders of one streaming job: checkpoint, output, state."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None) -> None:
         self.spark = spark
-        self.root = scratch_path(spark, name)
+        self.root = folder.rstrip("/") if folder else scratch_path(spark, name)
         self.out = f"{self.root}/out"
 
     def ckpt(self, stage: str = "main") -> str:
@@ -95,9 +96,10 @@ WORD_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, count BIGINT"
 
 
 def stream_word_count(spark: SparkSession, base_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      job_dir: str | None = None) -> DataFrame:
     """One row per word occurrence with the word's count so far, over a stream."""
-    job = Job(spark, "stream_word_count")
+    job = Job(spark, "stream_word_count", job_dir)
     occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines",
                                                max_files_per_trigger))
     counted = running_count(occ, ["word"], ["line_id", "pos"], WORD_COUNT_SCHEMA)
@@ -135,11 +137,13 @@ def _restartable(job: Job, df: DataFrame, fail: FailOnce) -> DataFrame:
     return job.spark.read.parquet(job.out)
 
 
-def restartable_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def restartable_word_count(spark: SparkSession, base_dir: str,
+                           max_files_per_trigger: int | None = None,
+                           job_dir: str | None = None) -> DataFrame:
     """Running word count that fails once at the first line starting with
     ``hello``, restarts from its checkpoint and loses or repeats nothing."""
-    job = Job(spark, "restartable_word_count")
-    lines = read_table_stream(spark, base_dir, "text_lines")
+    job = Job(spark, "restartable_word_count", job_dir)
+    lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger)
     occ = lines.select("line_id", F.col("line").startswith("hello").alias("__fail"),
                        F.posexplode(tokens(F.col("line"))).alias("pos", "word"))
     counted = running_count(occ, ["word"], ["line_id", "pos"],
@@ -148,10 +152,12 @@ def restartable_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("line_id", "pos", "word", "count")
 
 
-def resumable_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def resumable_line_count(spark: SparkSession, base_dir: str,
+                         max_files_per_trigger: int | None = None,
+                         job_dir: str | None = None) -> DataFrame:
     """Running count of identical whole lines, surviving a forced failure."""
-    job = Job(spark, "resumable_line_count")
-    lines = read_table_stream(spark, base_dir, "text_lines").select(
+    job = Job(spark, "resumable_line_count", job_dir)
+    lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger).select(
         "line_id", "line", F.col("line").startswith("hello").alias("__fail"))
     counted = running_count(lines, ["line"], ["line_id"],
                             "line_id BIGINT, line STRING, count BIGINT, __fail BOOLEAN")
@@ -159,10 +165,11 @@ def resumable_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("line_id", "line", "count")
 
 
-def topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_word_count(spark: SparkSession, base_dir: str,
+                     job_dir: str | None = None) -> DataFrame:
     """Exactly-once running word count over the word topic, from the earliest
     offset, checkpointed every 2 seconds."""
-    job = Job(spark, "topic_word_count")
+    job = Job(spark, "topic_word_count", job_dir)
     records = feed.topic_records(read_table_stream(spark, base_dir, "feed_records"),
                                  [feed.WORD_FEED])
     occ = records.select("partition", "offset", "ts",
@@ -173,9 +180,10 @@ def topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.read_out()
 
 
-def word_count_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_count_upsert_stream(spark: SparkSession, base_dir: str,
+                             job_dir: str | None = None) -> DataFrame:
     """Word-count table kept current by an idempotent upsert per micro-batch."""
-    job = Job(spark, "word_count_upsert_stream")
+    job = Job(spark, "word_count_upsert_stream", job_dir)
     table = VersionedTable(spark, f"{job.root}/table", "word STRING, count BIGINT")
     occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines"))
 
@@ -187,10 +195,11 @@ def word_count_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
-def line_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+def line_relay(spark: SparkSession, base_dir: str,
+               job_dir: str | None = None) -> DataFrame:
     """Every incoming line forwarded unchanged to an output folder as one
     JSON record (escaping keeps line breaks inside a record)."""
-    job = Job(spark, "line_relay")
+    job = Job(spark, "line_relay", job_dir)
     lines = read_table_stream(spark, base_dir, "text_lines").select("line_id", "line")
     drain(job.file_sink(lines, fmt="json"))
     return job.read_out("line_id BIGINT, line STRING", fmt="json")
@@ -198,10 +207,11 @@ def line_relay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ broker records
 
-def kv_upsert(spark: SparkSession, base_dir: str, value: str = "aaaaa") -> DataFrame:
+def kv_upsert(spark: SparkSession, base_dir: str, value: str = "aaaaa",
+              job_dir: str | None = None) -> DataFrame:
     """Every member-id record SET into a key-value table (key = value text,
     constant value), last write winning; replays change nothing."""
-    job = Job(spark, "kv_upsert")
+    job = Job(spark, "kv_upsert", job_dir)
     store = VersionedTable(spark, f"{job.root}/store", "key STRING, value STRING")
     records = feed.topic_records(read_table_stream(spark, base_dir, "feed_records"),
                                  [feed.MEMBER_IDS])
@@ -216,10 +226,11 @@ def kv_upsert(spark: SparkSession, base_dir: str, value: str = "aaaaa") -> DataF
     return store.read()
 
 
-def profile_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def profile_enrichment_stream(spark: SparkSession, base_dir: str,
+                              job_dir: str | None = None) -> DataFrame:
     """Member ids from the broker enriched with the profile table as it is
     when each micro-batch runs (re-read per batch)."""
-    job = Job(spark, "profile_enrichment_stream")
+    job = Job(spark, "profile_enrichment_stream", job_dir)
     records = feed.topic_records(read_table_stream(spark, base_dir, "feed_records"),
                                  [feed.MEMBER_IDS])
     write = _write_batch(job.out)
@@ -235,9 +246,10 @@ def profile_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------- metric points
 
 def count_window_sum_stream(spark: SparkSession, base_dir: str, size: int = 5,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            job_dir: str | None = None) -> DataFrame:
     """Complete groups of ``size`` points per key, each emitted once when full."""
-    job = Job(spark, "count_window_sum_stream")
+    job = Job(spark, "count_window_sum_stream", job_dir)
     points = (read_table_stream(spark, base_dir, "metric_points", max_files_per_trigger)
               .where(F.col("value").isNotNull()))
     sums = count_window_sums(points, ["key"], "point_id", "value", size,
@@ -247,10 +259,11 @@ def count_window_sum_stream(spark: SparkSession, base_dir: str, size: int = 5,
     return job.read_out()
 
 
-def top_key_by_total_stream(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
+def top_key_by_total_stream(spark: SparkSession, base_dir: str, k: int = 1,
+                            job_dir: str | None = None) -> DataFrame:
     """Top ``k`` keys by running total, rewritten after every micro-batch from
     the checkpointed per-key totals (complete mode)."""
-    job = Job(spark, "top_key_by_total_stream")
+    job = Job(spark, "top_key_by_total_stream", job_dir)
     points = (read_table_stream(spark, base_dir, "metric_points")
               .where(F.col("value").isNotNull()))
     totals = metrics.key_totals(points)
@@ -264,10 +277,11 @@ def top_key_by_total_stream(spark: SparkSession, base_dir: str, k: int = 1) -> D
 
 # ---------------------------------------------------------------- receipts
 
-def running_city_takings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def running_city_takings_stream(spark: SparkSession, base_dir: str,
+                                job_dir: str | None = None) -> DataFrame:
     """Running takings per province and city, one row per receipt; repeated
     receipts are remembered and skipped."""
-    job = Job(spark, "running_city_takings_stream")
+    job = Job(spark, "running_city_takings_stream", job_dir)
     receipts = (read_table_stream(spark, base_dir, "shop_receipts")
                 .dropDuplicates(["receipt_id"])
                 .where(F.col("money").isNotNull()))
@@ -277,24 +291,19 @@ def running_city_takings_stream(spark: SparkSession, base_dir: str) -> DataFrame
     return job.read_out()
 
 
-def stream_table_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_table_copy(spark: SparkSession, base_dir: str,
+                      job_dir: str | None = None) -> DataFrame:
     """Rows of a named source table, read as a stream, appended to a named
     sink table."""
-    job = Job(spark, "stream_table_copy")
-    suffix = job.root.rsplit("-", 1)[-1]
+    job = Job(spark, "stream_table_copy", job_dir)
+    suffix = hashlib.sha256(job.root.encode()).hexdigest()[:12]
     source, sink = f"txn_source_{suffix}", f"txn_sink_{suffix}"
-    import os
-
-    src = table_path(base_dir, "account_txns")
-    options = {}
-    if os.path.isfile(src.replace("file:", "", 1)):
-        # A single-file table: the source table is its folder, filtered to the file.
-        options["pathGlobFilter"] = os.path.basename(src)
-        src = os.path.dirname(src)
-    spark.catalog.createTable(source, path=src, source="parquet",
-                              schema=SCHEMAS["account_txns"], **options)
-    spark.catalog.createTable(sink, path=job.out, source="parquet",
-                              schema=SCHEMAS["account_txns"])
+    # As a glob, the path may name a file or a folder on any file system.
+    places = {source: table_path(base_dir, "account_txns")[:-1] + "[t]", sink: job.out}
+    for name, path in places.items():
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=path, source="parquet",
+                                      schema=SCHEMAS["account_txns"])
 
     def start() -> StreamingQuery:
         return (spark.readStream.table(source).writeStream
@@ -305,216 +314,181 @@ def stream_table_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.table(sink)
 
 
-# --------------------------------------------------- gated event-time windows
+# ------------------------------------------------------- event-time windows
 
-class GatedStream:
-    """Exact lateness gate in front of a watermarked aggregation."""
+def _closed_view_windows(spark: SparkSession, base_dir: str, job: Job, delay_s: int, size: int,
+                         emit: Callable[[DataFrame], DataFrame],
+                         max_files_per_trigger: int | None) -> DataFrame:
+    """Sliding windows over on-time views, each emitted once when it closes.
 
-    def __init__(self, job: Job, t: Column, order: str, delay: int, keep: Column | None = None,
-                 advances: Column | None = None, bucket_width: int = 1 << 20) -> None:
-        self.job = job
-        self.staging = f"{job.root}/staging"
-        self.marks = f"{job.root}/marks"
-        self.t, self.order, self.delay = t, order, delay
-        self.keep, self.advances, self.bucket_width = keep, advances, bucket_width
-
-    def run_gate(self, stream: DataFrame) -> None:
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            gate_batch(batch, batch_id, self.t, self.order, self.delay, self.staging,
-                       self.marks, self.bucket_width, self.advances, self.keep)
-
-        drain(self.job.batch_sink(stream, sink, stage="gate"))
-        self.schema = stream.schema
-
-    def late(self) -> int:
-        return late_counts(self.job.spark, self.marks)
-
-    def close_with_sentinel(self, row: dict) -> None:
-        """Append one far-future row as its own staging batch."""
-        spark = self.job.spark
-        values = [row.get(f.name) for f in self.schema.fields]
-        spark.createDataFrame([tuple(values)], self.schema).write.mode("overwrite").parquet(
-            f"{self.staging}/batch=999999999999")
-
-    def staged(self) -> DataFrame:
-        return self.job.spark.readStream.schema(self.schema).parquet(self.staging)
-
-
-def _closed_view_windows(spark: SparkSession, base_dir: str, name: str, delay_s: int,
-                         size: int, slide: int,
-                         emit: Callable[[DataFrame, int | None, int | None], DataFrame]) -> Job:
-    """Views behind the exact lateness gate; after every micro-batch, the
-    sliding windows closed by the new watermark are emitted once.
-
-    The watermark after a batch is the greatest valid event time so far minus
-    ``delay``.  A window ending at E closes once E is at or below it: every
-    row the gate keeps later lies at or after the watermark, hence after E.
-    The windows closing in a batch, ends in ``(previous mark, new mark]``,
-    are computed with batch operators from the staged views of the last
-    ``size`` seconds, and written to ``<out>/batch=<id>`` with overwrite (a
-    replay rewrites the same rows).  When the input ends all remaining windows
-    close.  No per-window state is held between batches.
+    ``emit`` gives the results of all windows of some views, with ``window_end`` in seconds.
     """
-    from rillet.streaming.lateness import previous_mark
+    def step(views: DataFrame, lo: int | None, hi: int | None) -> tuple[DataFrame, DataFrame]:
+        found = emit(views if hi is None else views.where(F.col("ts_s") < hi))
+        if lo is not None:
+            found = found.where(F.col("window_end") > lo)
+        if hi is None:
+            return found, views.limit(0)
+        return found.where(F.col("window_end") <= hi), views.where(F.col("ts_s") > hi - size)
 
-    job = Job(spark, name)
-    staging, marks = f"{job.root}/staging", f"{job.root}/marks"
-    stream = read_table_stream(spark, base_dir, "user_actions").dropDuplicates(["seq"])
+    windows = ClosingStream(spark, job.root, delay_s, "item_id BIGINT, ts_s BIGINT",
+                            lambda rows: rows.select("item_id", "ts_s"), step)
     valid = F.col("ts_s") < actions.MAX_EPOCH_SECONDS
 
-    def history(lo: int | None, hi: int | None) -> DataFrame:
-        views = spark.read.schema(SCHEMAS["user_actions"]).parquet(staging)
-        if lo is not None:
-            views = views.where(F.col("ts_s") >= lo - size)
-        if hi is not None:
-            views = views.where(F.col("ts_s") < hi)
-        return views
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        gate_batch(batch, batch_id, F.col("ts_s"), "seq", delay_s, staging, marks,
-                   counts_for_mark=valid, keep=actions.is_view(F.col("behavior")) & valid)
-        before = previous_mark(spark, marks, batch_id)
-        after = previous_mark(spark, marks, batch_id + 1)
-        if after is None:
-            return
-        lo = None if before is None else before - delay_s
-        hi = after - delay_s
-        if lo is not None and hi <= lo:
-            return
-        emit(history(lo, hi), lo, hi).write.mode("overwrite").parquet(
-            f"{job.out}/batch={batch_id}")
-
-    drain(job.batch_sink(stream, sink, stage="gate"))
-    last = previous_mark(spark, marks, 2 ** 62)
-    lo = None if last is None else last - delay_s
-    emit(history(lo, None), lo, None).write.mode("overwrite").parquet(f"{job.out}/batch=end")
-    return job
-
-
-def _ends_between(end_s: Column, lo: int | None, hi: int | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (end_s > lo)
-    if hi is not None:
-        cond = cond & (end_s <= hi)
-    return cond
+        windows.add(batch, batch_id, F.col("ts_s"), "seq", counts_for_mark=valid,
+                    keep=actions.is_view(F.col("behavior")) & valid)
+
+    stream = read_table_stream(spark, base_dir, "user_actions", max_files_per_trigger)
+    drain(job.batch_sink(stream.dropDuplicates(["seq"]), sink))
+    return windows.read().withColumn("window_end", F.timestamp_seconds("window_end"))
 
 
 def sliding_view_count_stream(spark: SparkSession, base_dir: str, delay_s: int = 4 * 3600,
                               size: int = actions.WINDOW_SECONDS,
-                              slide: int = actions.SLIDE_SECONDS) -> DataFrame:
+                              slide: int = actions.SLIDE_SECONDS,
+                              max_files_per_trigger: int | None = None,
+                              job_dir: str | None = None) -> DataFrame:
     """Streaming views per item and sliding window, each window appended once
     when closed; late views are dropped and counted."""
-    from rillet.operators.windows import sliding_window_counts
-
-    def emit(views: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    def emit(views: DataFrame) -> DataFrame:
         counts = sliding_window_counts(views, ["item_id"], F.col("ts_s"), size, slide)
-        return counts.where(_ends_between(F.col("window_end"), lo, hi)).select(
-            "item_id", F.timestamp_seconds("window_end").alias("window_end"),
-            F.col("count").alias("view_count"))
+        return counts.select("item_id", "window_end", F.col("count").alias("view_count"))
 
-    job = _closed_view_windows(spark, base_dir, "sliding_view_count_stream", delay_s, size,
-                               slide, emit)
-    return _read_batches(spark, job.out, ["item_id", "window_end", "view_count"])
+    job = Job(spark, "sliding_view_count_stream", job_dir)
+    return _closed_view_windows(spark, base_dir, job, delay_s, size, emit, max_files_per_trigger)
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay_s: int = 4 * 3600,
-                     size: int = actions.WINDOW_SECONDS,
-                     slide: int = actions.SLIDE_SECONDS) -> DataFrame:
+                     size: int = actions.WINDOW_SECONDS, slide: int = actions.SLIDE_SECONDS,
+                     max_files_per_trigger: int | None = None,
+                     job_dir: str | None = None) -> DataFrame:
     """Streaming top ``n`` items per sliding window, each window emitted once
     when the watermark closes it."""
-    from rillet.operators.windows import sliding_top_n
-
-    def emit(views: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    def emit(views: DataFrame) -> DataFrame:
         top = sliding_top_n(views, "item_id", F.col("ts_s"), size, slide, n)
-        return top.where(_ends_between(F.col("window_end"), lo, hi)).select(
-            F.timestamp_seconds("window_end").alias("window_end"), F.col("rnk").cast("int"),
-            "item_id", F.col("count").alias("view_count"))
+        return top.select("window_end", F.col("rnk").cast("int").alias("rnk"), "item_id",
+                          F.col("count").alias("view_count"))
 
-    job = _closed_view_windows(spark, base_dir, "hot_items_stream", delay_s, size, slide, emit)
-    return _read_batches(spark, job.out, ["window_end", "rnk", "item_id", "view_count"])
+    job = Job(spark, "hot_items_stream", job_dir)
+    return _closed_view_windows(spark, base_dir, job, delay_s, size, emit, max_files_per_trigger)
 
 
-def hourly_spend_stream(spark: SparkSession, base_dir: str, delay_s: int = 2 * 3600) -> DataFrame:
+def hourly_spend_stream(spark: SparkSession, base_dir: str, delay_s: int = 2 * 3600,
+                        max_files_per_trigger: int | None = None,
+                        job_dir: str | None = None) -> DataFrame:
     """Hourly spend per account appended once per closed window; records more
     than ``delay`` behind earlier ones are dropped and counted."""
-    job = Job(spark, "hourly_spend_stream")
-    txns = (read_table_stream(spark, base_dir, "account_txns")
+    def enter(txns: DataFrame) -> DataFrame:
+        return txns.select("account_id", F.floor(F.unix_micros("ts") / HOUR_US).alias("hour"),
+                           F.col("amount").cast(MONEY).alias("amount"))
+
+    def step(rows: DataFrame, lo: int | None, hi: int | None) -> tuple[DataFrame, DataFrame]:
+        hours = rows.groupBy("account_id", "hour").agg(F.sum("amount").cast(MONEY).alias("amount"))
+        ended = F.lit(True) if hi is None else (F.col("hour") + 1) * HOUR_US <= hi
+        closed = hours.where(ended).select(
+            "account_id", F.timestamp_micros(F.col("hour") * HOUR_US).alias("window_start"),
+            F.col("amount").cast("double").alias("amount"))
+        return closed, hours.where(~ended)
+
+    job = Job(spark, "hourly_spend_stream", job_dir)
+    hourly = ClosingStream(spark, job.root, delay_s * 1_000_000,
+                           f"account_id BIGINT, hour BIGINT, amount {MONEY}", enter, step)
+    txns = (read_table_stream(spark, base_dir, "account_txns", max_files_per_trigger)
             .dropDuplicates(["txn_id"]).where(F.col("amount").isNotNull()))
-    gate = GatedStream(job, F.unix_micros("ts"), "txn_id", delay_s * 1_000_000)
-    gate.run_gate(txns)
-    gate.close_with_sentinel({"txn_id": 2 ** 62, "account_id": None, "amount": 0.0,
-                              "ts": datetime.datetime(2200, 1, 1)})
-    staged = gate.staged().withWatermark("ts", f"{delay_s + 1} seconds")
-    hourly = (staged.groupBy("account_id", F.window("ts", "1 hour").alias("w"))
-              .agg(F.sum(F.col("amount").cast(MONEY)).alias("amount"))
-              .select("account_id", F.col("w.start").alias("window_start"),
-                      F.col("amount").cast("double").alias("amount")))
-    drain(job.file_sink(hourly, stage="windows"))
-    return job.read_out().where(F.col("account_id").isNotNull())
+    drain(job.batch_sink(txns, lambda batch, batch_id: hourly.add(
+        batch, batch_id, F.unix_micros("ts"), "txn_id")))
+    return hourly.read()
+
+
+def gap_sessions(spark: SparkSession, root: str, delay_ms: int, gap_ms: int) -> ClosingStream:
+    """Sessions per key of rows with ts_ms, key and value; an open session is one row."""
+    def enter(points: DataFrame) -> DataFrame:
+        return points.select("key", F.col("ts_ms").alias("first_ms"),
+                             F.col("ts_ms").alias("last_ms"),
+                             F.col("value").cast("bigint").alias("total"),
+                             F.lit(1).cast("bigint").alias("points"))
+
+    def step(rows: DataFrame, lo: int | None, hi: int | None) -> tuple[DataFrame, DataFrame]:
+        lasts = F.concat((F.col("last_ms") - F.col("first_ms") + gap_ms).cast("string"),
+                         F.lit(" milliseconds"))
+        merged = (rows.withColumn("ts", F.timestamp_millis("first_ms"))
+                  .groupBy("key", F.session_window("ts", lasts).alias("s"))
+                  .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+                       F.sum("total").alias("total"), F.sum("points").alias("points")).drop("s"))
+        # A point exactly at the end would still join the session.  A filter on the window
+        # itself would be pushed below the grouping and split sessions.
+        end_ms = F.col("last_ms") + gap_ms
+        ended = F.lit(True) if hi is None else end_ms < hi
+        closed = merged.where(ended).select(
+            "key", F.timestamp_millis("first_ms").alias("session_start"),
+            F.timestamp_millis(end_ms).alias("session_end"), "total", "points")
+        return closed, merged.where(~ended)
+
+    return ClosingStream(spark, root, delay_ms, "key STRING, first_ms BIGINT, last_ms BIGINT, "
+                         "total BIGINT, points BIGINT", enter, step)
 
 
 def session_sum_stream(spark: SparkSession, base_dir: str, delay_ms: int = 0,
                        gap_ms: int = metrics.SESSION_GAP_MS,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Gap sessions per key behind an exact zero-delay lateness gate; sessions
-    are appended once closed and all are closed at the end of input."""
-    job = Job(spark, "session_sum_stream")
+                       max_files_per_trigger: int | None = None,
+                       job_dir: str | None = None) -> DataFrame:
+    """Gap sessions per key behind an exact zero-delay lateness gate, appended once closed."""
+    job = Job(spark, "session_sum_stream", job_dir)
+    sessions = gap_sessions(spark, job.root, delay_ms, gap_ms)
     points = (read_table_stream(spark, base_dir, "metric_points", max_files_per_trigger)
               .where(F.col("value").isNotNull()))
-    gate = GatedStream(job, F.col("ts_ms"), "point_id", delay_ms)
-    gate.run_gate(points)
-    gate.close_with_sentinel({"point_id": 2 ** 62, "ts_ms": SENTINEL_SECONDS * 1000,
-                              "key": None, "value": 0})
-    return _sessions_from_staging(job, gate, delay_ms, gap_ms, with_points=True)
-
-
-def _sessions_from_staging(job: Job, gate: GatedStream, delay_ms: int, gap_ms: int,
-                           with_points: bool) -> DataFrame:
-    staged = (gate.staged().withColumn("ts", F.timestamp_millis("ts_ms"))
-              .withWatermark("ts", f"{delay_ms + 1} milliseconds"))
-    aggs = [F.sum(F.col("value").cast("bigint")).alias("total")]
-    if with_points:
-        aggs.append(F.count(F.lit(1)).alias("points"))
-    sessions = (staged.groupBy("key", F.session_window("ts", f"{gap_ms} milliseconds")
-                               .alias("s")).agg(*aggs)
-                .select("key", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), *[a for a in
-                        (["total", "points"] if with_points else ["total"])]))
-    drain(job.file_sink(sessions, stage="sessions"))
-    return job.read_out().where(F.col("key").isNotNull())
+    drain(job.batch_sink(points, lambda batch, batch_id: sessions.add(
+        batch, batch_id, F.col("ts_ms"), "point_id")))
+    return sessions.read()
 
 
 # ----------------------------------------------------------------- readings
 
 def rising_alert_stream(spark: SparkSession, base_dir: str, delay_ms: int = 600_000,
-                        interval_ms: int = ALERT_INTERVAL_MS) -> DataFrame:
-    """Rising-temperature alerts with per-sensor state and event-time timers.
-
-    Bad lines are set aside, late readings dropped by the gate; the per-sensor
-    fold keeps (last value, deadline), fires a deadline inline when a later
-    reading reaches it and otherwise when the watermark passes it.  A deadline
-    fired only by the closing sentinel counts only if it is at or before the
-    greatest reading time.
+                        interval_ms: int = ALERT_INTERVAL_MS,
+                        max_files_per_trigger: int | None = None,
+                        job_dir: str | None = None) -> DataFrame:
+    """Rising-temperature alerts, emitted once the watermark has passed them.
+
+    Readings wait until the watermark passes them and are then taken in time order, so a
+    late one in a later micro-batch counts where it belongs.  What a sensor has to remember
+    is kept as readings that lead to the same state: its last temperature at the time that
+    set the pending deadline or, without one, that temperature after a fall.
     """
-    from rillet.streaming.alerts import rising_alert_fold
-
-    job = Job(spark, "rising_alert_stream")
-    lines = read_table_stream(spark, base_dir, "reading_lines")
-    readings, _ = parse_reading_lines(lines)
-    gate = GatedStream(job, F.col("ts_ms"), "line_id", delay_ms)
-    gate.run_gate(readings)
-    end = spark.read.parquet(gate.staging).agg(F.max("ts_ms")).first()[0]
-    gate.close_with_sentinel({"line_id": 2 ** 62, "sensor": None,
-                              "ts_ms": SENTINEL_SECONDS * 1000, "temperature": 0.0})
-    staged = (gate.staged().withColumn("ts", F.timestamp_millis("ts_ms"))
-              .withWatermark("ts", f"{delay_ms} milliseconds"))
-    alerts = rising_alert_fold(staged, interval_ms)
-    drain(job.file_sink(alerts, stage="alerts"))
-    out = job.read_out()
-    if end is not None:
-        out = out.where(F.col("alert_ms") <= end)
-    return out.select("sensor", F.timestamp_millis("alert_ms").alias("alert_ts"))
+    kept = "sensor STRING, ts_ms BIGINT, line_id BIGINT, temperature DOUBLE"
+    columns = ["sensor", "ts_ms", "line_id", "temperature"]
+
+    def step(rows: DataFrame, lo: int | None, hi: int | None) -> tuple[DataFrame, DataFrame]:
+        if hi is None:
+            return rising_alerts(rows, interval_ms), rows.limit(0)
+        passed = rows.where(F.col("ts_ms") < hi)
+        # No deadline is further ahead than this, so pending ones are found too.
+        alerts = rising_alerts(passed, interval_ms, until_ms=hi + interval_ms)
+        due = F.unix_millis("alert_ts") <= hi
+        pending = alerts.where(~due).select("sensor", F.unix_millis("alert_ts").alias("deadline"))
+        last = passed.groupBy("sensor").agg(
+            F.max_by("temperature", F.struct("ts_ms", "line_id")).alias("temperature"),
+            F.max("ts_ms").alias("ts_ms")).join(pending, "sensor", "left")
+
+        def reading(ts_ms: Column, line_id: int, temperature: Column) -> Column:
+            return F.struct(ts_ms.alias("ts_ms"), F.lit(line_id).cast("bigint").alias("line_id"),
+                            temperature.alias("temperature"))
+
+        t, value = F.col("ts_ms"), F.col("temperature")
+        state = F.when(F.col("deadline").isNotNull(), F.array(
+            reading(F.col("deadline") - interval_ms, -1, value))).otherwise(F.array(
+                reading(t, -2, F.lit(float("inf"))), reading(t, -1, value)))
+        states = last.select("sensor", F.inline(state))
+        return alerts.where(due), rows.where(F.col("ts_ms") >= hi).select(*columns).unionByName(states)
+
+    job = Job(spark, "rising_alert_stream", job_dir)
+    alerts = ClosingStream(spark, job.root, delay_ms, kept, lambda rows: rows.select(*columns), step)
+    readings, _ = parse_reading_lines(
+        read_table_stream(spark, base_dir, "reading_lines", max_files_per_trigger))
+    drain(job.batch_sink(readings, lambda batch, batch_id: alerts.add(
+        batch, batch_id, F.col("ts_ms"), "line_id")))
+    return alerts.read()
 
 
 SESSION_SUM_STREAM_SQL = """
