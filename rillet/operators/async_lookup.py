@@ -8,6 +8,7 @@ Spark retries it; the service must therefore be idempotent for reads.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
@@ -42,15 +43,19 @@ def async_enrich(df: DataFrame, key_col: str, open_client: Callable[[], object],
                         except StopIteration:
                             exhausted = True
                             break
-                        pending[pool.submit(request, client, rec[key_col])] = rec
+                        call = pool.submit(request, client, rec[key_col])
+                        pending[call] = rec, time.monotonic() + timeout_s
                     if not pending:
                         break
-                    done, _ = wait(list(pending), timeout=timeout_s,
+                    first = min(deadline for _, deadline in pending.values())
+                    done, _ = wait(list(pending), timeout=max(0.0, first - time.monotonic()),
                                    return_when=FIRST_COMPLETED)
-                    if not done:
+                    now = time.monotonic()
+                    if any(deadline <= now for call, (_, deadline) in pending.items()
+                           if call not in done):
                         raise TimeoutError(f"lookup did not answer within {timeout_s} s")
                     for fut in done:
-                        rec = pending.pop(fut)
+                        rec, _ = pending.pop(fut)
                         rec[result_col] = fut.result()
                         done_rows.append(rec)
                 if done_rows:

@@ -53,7 +53,8 @@ def _local(p: Prefix, frame: Window, ordered: Window) -> Column:
         return F.max(c).over(frame)
     if p.kind == "min":
         return F.min(c).over(frame)
-    return F.lag(c).over(ordered)
+    # As a struct, a previous row that holds NULL differs from none.
+    return F.lag(F.struct(c.alias("v"))).over(ordered)
 
 
 def _summary(p: Prefix, order_struct: Column) -> Column:
@@ -66,7 +67,7 @@ def _summary(p: Prefix, order_struct: Column) -> Column:
         return F.max(c)
     if p.kind == "min":
         return F.min(c)
-    return F.max_by(c, order_struct)
+    return F.max_by(F.struct(c.alias("v")), order_struct)
 
 
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
@@ -129,7 +130,7 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
         elif p.kind == "min":
             v = F.least(loc, car)
         else:
-            v = F.coalesce(loc, car)
+            v = F.coalesce(loc, car)["v"]
         out.append(v.alias(p.name))
     drop = [b, *local_names.values(), *carry_names.values()]
     return joined.select(*[c for c in joined.columns if c not in drop], *out)
