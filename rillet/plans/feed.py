@@ -25,7 +25,7 @@ from rillet.operators.running import Prefix, micros_bucket, running
 from rillet.operators.window_apply import apply_per_window
 from rillet.operators.windows import time_window_aggregates
 from rillet.plans.actions import latest_profiles_by_id
-from rillet.session import prepare_session
+from rillet.session import prepare_session, scratch_path
 from rillet.sources.tables import read_table
 
 APP_MESSAGES = "app-messages"
@@ -74,10 +74,18 @@ def app_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_messages(records)[0]
 
 
-def parse_app_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed app messages: partition, offset, name, message, time_long."""
-    return app_messages(spark, base_dir).select("partition", "offset", "name", "message",
-                                                "time_long")
+def parse_app_messages(spark: SparkSession, base_dir: str,
+                       rejects_path: str | None = None) -> DataFrame:
+    """Typed app messages: partition, offset, name, message, time_long.
+
+    Records that are not one JSON object are set aside at ``rejects_path``, by default
+    ``parse_app_messages-<id>/rejected`` under the checkpoint folder.
+    """
+    prepare_session(spark)
+    good, bad = parse_messages(
+        topic_records(read_table(spark, base_dir, "feed_records"), [APP_MESSAGES]))
+    bad.write.parquet(rejects_path or f"{scratch_path(spark, 'parse_app_messages')}/rejected")
+    return good.select("partition", "offset", "name", "message", "time_long")
 
 
 def message_equals_filter(spark: SparkSession, base_dir: str,
@@ -160,40 +168,28 @@ def rule_history(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.lead("ts").over(w).alias("valid_to"))
 
 
-def word_occurrences(records: DataFrame) -> DataFrame:
-    """One row per token of each record: partition, offset, ts, pos, word."""
-    return records.select("partition", "offset", "ts",
-                          F.posexplode(tokens(F.col("value"))).alias("pos", "word"))
-
-
-def running_word_counts(occ: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``count``: occurrences of the same word so far in ``order``."""
-    return running(occ, ["word"], order, micros_bucket(F.col("ts"), TIME_BUCKET_SECONDS),
-                   [Prefix("count", "count", F.lit(1))])
-
-
-def apply_rules(words: DataFrame, rules: DataFrame,
+def apply_rules(records: DataFrame, rules: DataFrame,
                 default_limit: int = DEFAULT_LENGTH_LIMIT) -> DataFrame:
-    """As-of join: each word row gets the limit of the latest rule at or before
+    """As-of join: each record gets the limit of the latest rule at or before
     its time, as a running maximum over one time-ordered union of both inputs.
 
-    Rules sort before words at equal time.  The union is bucketed by time, so
-    neither a long rule history nor a busy word stream lands in one task.
+    Rules sort before records at equal time.  The union is bucketed by time, so
+    neither a long rule history nor a busy topic lands in one task.
     """
     rule_rows = rules.select(
-        F.col("ts"), F.lit(0).alias("__kind"), "partition", "offset",
-        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("word"),
+        "ts", F.lit(0).alias("__kind"), "partition", "offset",
+        F.lit(None).cast("string").alias("value"),
         F.struct(F.col("ts").alias("t"), F.col("partition").alias("p"),
                  F.col("offset").alias("o"), F.col("limit").alias("l")).alias("__rule"))
-    word_rows = words.select(
-        "ts", F.lit(1).alias("__kind"), "partition", "offset", "pos", "word",
+    record_rows = records.select(
+        "ts", F.lit(1).alias("__kind"), "partition", "offset", "value",
         F.lit(None).cast("struct<t:timestamp,p:int,o:bigint,l:int>").alias("__rule"))
-    both = rule_rows.unionByName(word_rows)
-    with_rule = running(both, [], ["ts", "__kind", "partition", "offset", "pos"],
+    with_rule = running(rule_rows.unionByName(record_rows), [],
+                        ["ts", "__kind", "partition", "offset"],
                         micros_bucket(F.col("ts"), TIME_BUCKET_SECONDS),
                         [Prefix("__in_force", "max", "__rule")])
     return (with_rule.where(F.col("__kind") == 1)
-            .select("partition", "offset", "ts", "pos", "word",
+            .select("partition", "offset", "ts", "value",
                     F.coalesce(F.col("__in_force.l"), F.lit(default_limit)).alias("limit")))
 
 
@@ -201,18 +197,14 @@ def rule_filtered_word_count(spark: SparkSession, base_dir: str,
                              default_limit: int = DEFAULT_LENGTH_LIMIT) -> DataFrame:
     """Running count of words no longer than the length rule in force."""
     records = read_table(spark, base_dir, "feed_records")
-    words = word_occurrences(topic_records(records, [WORD_FEED]))
     rules = valid_rules(topic_records(records, [LENGTH_RULES]))
-    limited = apply_rules(words, rules, default_limit)
-    kept = limited.where(F.char_length("word") <= F.col("limit"))
-    counted = running_word_counts(kept, ["ts", "partition", "offset", "pos"])
-    return counted.select("partition", "offset", F.col("pos").cast("int"), "word", "count")
-
-
-def topic_word_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running word count over the word topic, as one bounded run."""
-    records = topic_records(read_table(spark, base_dir, "feed_records"), [WORD_FEED])
-    counted = running_word_counts(word_occurrences(records), ["ts", "partition", "offset", "pos"])
+    limited = apply_rules(topic_records(records, [WORD_FEED]), rules, default_limit)
+    words = limited.select("partition", "offset", "ts", "limit",
+                           F.posexplode(tokens(F.col("value"))).alias("pos", "word"))
+    counted = running(words.where(F.char_length("word") <= F.col("limit")), ["word"],
+                      ["ts", "partition", "offset", "pos"],
+                      micros_bucket(F.col("ts"), TIME_BUCKET_SECONDS),
+                      [Prefix("count", "count", F.lit(1))])
     return counted.select("partition", "offset", F.col("pos").cast("int"), "word", "count")
 
 

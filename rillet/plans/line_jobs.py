@@ -1,10 +1,10 @@
 """Whole jobs over raw delimited text lines arriving as files: parse, number,
 stamp event time and aggregate.
 
-Files are read whole and split at line feeds, so each line gets its exact
-position (file path order, then position in the file); positions continue
-across micro-batches through a small per-batch count table.  A file must fit
-in one task's memory; producers roll files at a bounded size.
+Each line gets its exact position (file path order, then position in the file);
+positions continue across micro-batches through a small per-batch count table.
+Lines that do not parse are set aside in ``<job folder>/rejected``.  As for other
+streams, a later call with the same ``job_dir`` reads only the files that are new.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from rillet.operators.running import Prefix, running, width_bucket
 from rillet.plans import metrics
 from rillet.plans.streams import Job, gap_sessions
 from rillet.sources.tables import stored_rows
-from rillet.sources.text import number_lines, stream_files
+from rillet.sources.text import number_lines, stream_placed_lines
 from rillet.streaming.runner import drain
 from rillet.streaming.sinks import VersionedTable
 
@@ -42,52 +42,61 @@ class LineCounter:
          .write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}"))
 
 
+def _set_aside(job: Job, lines: DataFrame, batch_id: int) -> None:
+    """Keep the position and text of lines without a value."""
+    (lines.where(~F.col("good")).select("line_no", "line")
+     .write.mode("overwrite").parquet(f"{job.root}/rejected/batch={batch_id}"))
+
+
 def parse_timed_values(lines: DataFrame) -> DataFrame:
-    """``millis,key,value`` lines: at least 3 fields, integer time and a
-    32-bit integer value; other lines are dropped."""
+    """ts_ms, key and value of ``millis,key,value`` lines.
+
+    ``good`` lines have at least 3 fields, an integer time and a 32-bit integer value.
+    """
     f = split_keep_inner(F.col("line"), ",")
     value = F.when(field(f, 3).rlike(DECIMAL_INT), field(f, 3).try_cast("int"))
-    parsed = lines.select("line_no", F.size(f).alias("__n"),
-                          parse_long(field(f, 1), DECIMAL_INT).alias("ts_ms"),
-                          field(f, 2).alias("key"), value.alias("value"))
-    return (parsed.where((F.col("__n") >= 3) & F.col("ts_ms").isNotNull()
-                         & F.col("value").isNotNull())
-            .drop("__n"))
+    ts_ms = parse_long(field(f, 1), DECIMAL_INT)
+    return lines.select("line_no", "line", ts_ms.alias("ts_ms"), field(f, 2).alias("key"),
+                        value.alias("value"), (ts_ms.isNotNull() & value.isNotNull()).alias("good"))
 
 
 def session_sums_from_lines(spark: SparkSession, folder: str,
-                            gap_ms: int = metrics.SESSION_GAP_MS) -> DataFrame:
+                            gap_ms: int = metrics.SESSION_GAP_MS,
+                            job_dir: str | None = None) -> DataFrame:
     """Sessions per key from a folder of ``millis,key,value`` files read as a
     stream; a line earlier in time than any earlier line is dropped."""
-    job = Job(spark, "session_sum_lines_job")
+    job = Job(spark, "session_sum_lines_job", job_dir)
     counter = LineCounter(spark, f"{job.root}/line_counts")
     sessions = gap_sessions(spark, job.root, 0, gap_ms)
 
-    def sink(files: DataFrame, batch_id: int) -> None:
+    def sink(placed: DataFrame, batch_id: int) -> None:
         first = counter.before(batch_id) + 1
-        lines = number_lines(files, first).cache()
+        lines = parse_timed_values(number_lines(placed, first)).cache()
         try:
-            parsed = parse_timed_values(lines)
-            sessions.add(parsed, batch_id, F.col("ts_ms"), "line_no")
+            _set_aside(job, lines, batch_id)
+            good = lines.where("good").drop("line", "good")
+            sessions.add(good, batch_id, F.col("ts_ms"), "line_no")
             counter.record(batch_id, lines.count())
         finally:
             lines.unpersist()
 
-    drain(job.batch_sink(stream_files(spark, folder), sink))
+    drain(job.batch_sink(stream_placed_lines(spark, folder), sink))
     return sessions.read().drop("points")
 
 
 def parse_takings(lines: DataFrame) -> DataFrame:
-    """``province city money`` lines split at single spaces; money must be a
-    plain decimal.  Extra fields are ignored; other lines are dropped."""
+    """Province, city and money of ``province city money`` lines, split at single spaces.
+
+    ``good`` lines have a plain decimal as money; extra fields are ignored.
+    """
     f = split_keep_inner(F.col("line"), " ")
     money = F.when(field(f, 3).rlike(PLAIN_DECIMAL), field(f, 3).try_cast(MONEY))
-    parsed = lines.select("line_no", F.size(f).alias("__n"), field(f, 1).alias("province"),
-                          field(f, 2).alias("city"), money.alias("money"))
-    return parsed.where((F.col("__n") >= 3) & F.col("money").isNotNull()).drop("__n")
+    return lines.select("line_no", "line", field(f, 1).alias("province"), field(f, 2).alias("city"),
+                        money.alias("money"), money.isNotNull().alias("good"))
 
 
-def city_takings_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+def city_takings_from_lines(spark: SparkSession, folder: str,
+                            job_dir: str | None = None) -> DataFrame:
     """Running takings per (province, city) for every good line of a folder of
     ``province city money`` files read as a stream.
 
@@ -96,16 +105,17 @@ def city_takings_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     each key's total carried from earlier batches from a versioned totals
     table; both outputs are overwritten on replay.
     """
-    job = Job(spark, "city_takings_lines_job")
+    job = Job(spark, "city_takings_lines_job", job_dir)
     counter = LineCounter(spark, f"{job.root}/line_counts")
     totals = VersionedTable(spark, f"{job.root}/totals",
                             f"province STRING, city STRING, total {MONEY}")
 
-    def sink(files: DataFrame, batch_id: int) -> None:
+    def sink(placed: DataFrame, batch_id: int) -> None:
         first = counter.before(batch_id) + 1
-        lines = number_lines(files, first).cache()
+        lines = parse_takings(number_lines(placed, first)).cache()
         try:
-            parsed = parse_takings(lines)
+            _set_aside(job, lines, batch_id)
+            parsed = lines.where("good").drop("line", "good")
             carried = totals.read(before=batch_id)
             local = running(parsed, ["province", "city"], ["line_no"],
                             width_bucket(F.col("line_no"), LINE_BUCKET),
@@ -124,7 +134,7 @@ def city_takings_from_lines(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             lines.unpersist()
 
-    drain(job.batch_sink(stream_files(spark, folder), sink))
+    drain(job.batch_sink(stream_placed_lines(spark, folder), sink))
     return spark.read.parquet(job.out).select("line_no", "province", "city", "total")
 
 

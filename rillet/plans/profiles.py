@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import DECIMAL_INT, field, parse_int, split_keep_inner
 from rillet.operators.lookup import latest_per_key
 from rillet.operators.positions import with_positions
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 PROFILE_COLUMNS = ["id", "name", "age", "updated_at"]
@@ -69,11 +70,14 @@ def upsert_profiles(spark: SparkSession, changes: DataFrame, table_root: str) ->
 
 
 def latest_profiles(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """The current-profile table: one row per id, newest version winning."""
+    """The current-profile table after merging all changes: one row per id, newest version winning.
+
+    The table is kept under ``table_root``; without it, a new one is made under the
+    checkpoint folder.
+    """
     changes = read_table(spark, base_dir, "member_profiles")
-    if table_root is None:
-        return merge_profiles(None, changes).select(*PROFILE_COLUMNS)
-    return upsert_profiles(spark, changes, table_root).select(*PROFILE_COLUMNS)
+    root = table_root or scratch_path(spark, "latest_profiles")
+    return upsert_profiles(spark, changes, root).select(*PROFILE_COLUMNS)
 
 
 def parse_student_lines(lines: DataFrame) -> DataFrame:

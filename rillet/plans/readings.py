@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import DIGITS, PLAIN_DECIMAL, field, parse_double, parse_long
 from rillet.operators.running import Prefix, running, width_bucket
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 ALERT_INTERVAL_MS = 10_000
@@ -47,10 +48,12 @@ def parse_reading_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_readings(spark: SparkSession, base_dir: str,
                    quarantine_path: str | None = None) -> DataFrame:
-    """Typed readings; lines that do not parse go to a quarantine table."""
+    """Typed readings; lines that do not parse go to a quarantine table with their reason.
+
+    Without a path, that table is ``parse_readings-<id>/quarantine`` under the checkpoint folder.
+    """
     good, bad = parse_reading_lines(read_table(spark, base_dir, "reading_lines"))
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.parquet(quarantine_path or f"{scratch_path(spark, 'parse_readings')}/quarantine")
     return good
 
 

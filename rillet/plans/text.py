@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import tokens
 from rillet.operators.resources import map_with_task_resource
 from rillet.operators.running import Prefix, running, width_bucket
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 LINE_BUCKET = 1 << 18
@@ -120,38 +121,38 @@ def map_lines_with_resource(spark: SparkSession, base_dir: str,
     return map_with_task_resource(lines, open_resource, fn, "line_id BIGINT, out STRING")
 
 
-def subtask_tagged(df: DataFrame, schema: str,
-                   on_row: Callable[[dict], None] | None = None) -> DataFrame:
-    """Hand every row to a per-row callback and tag it with the 1-based number
-    of the task that handled it.
+def with_subtask(row: dict, subtask: int) -> dict:
+    return {**row, "subtask": subtask}
 
-    The callback runs once per row inside the writing task; without one, the
-    tag is a JVM expression and no Python is involved.
-    """
-    if on_row is None:
-        return df.withColumn("subtask", (F.spark_partition_id() + 1).cast("int"))
 
+def deliver_rows(df: DataFrame, on_row: Callable[[dict, int], dict], schema: str) -> DataFrame:
+    """What ``on_row(row, subtask)`` returns for every row.
+
+    ``subtask`` is the 1-based number of the task that handles the row.
+    """
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        task = TaskContext.get().partitionId() + 1
-        for b in batches:
-            for rec in b.to_dict("records"):
-                on_row(rec)
-            yield b.assign(subtask=task)
+        subtask = TaskContext.get().partitionId() + 1
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame([on_row(row, subtask) for row in batch.to_dict("records")])
 
-    return df.mapInPandas(deliver, f"{schema}, subtask INT")
+    return df.mapInPandas(deliver, schema)
 
 
 def partition_tagged_counts(spark: SparkSession, base_dir: str, output_path: str | None = None,
-                            on_row: Callable[[dict], None] | None = None) -> DataFrame:
-    """Running word counts delivered to a per-row sink that tags the writer task."""
-    counts = running_word_count(spark, base_dir)
-    tagged = subtask_tagged(counts, "line_id BIGINT, pos INT, word STRING, count BIGINT", on_row)
-    if output_path is None:
-        return tagged
-    tagged.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+                            on_row: Callable[[dict, int], dict] = with_subtask) -> DataFrame:
+    """Running word counts, each row handed once to ``on_row`` by the task that writes it.
+
+    The rows are stored at ``output_path`` (by default under the checkpoint folder), so that
+    reading the result does not call ``on_row`` again.  A task that is run again after a
+    failure does.
+    """
+    path = output_path or f"{scratch_path(spark, 'partition_tagged_counts')}/rows"
+    schema = "line_id BIGINT, pos INT, word STRING, count BIGINT, subtask INT"
+    deliver_rows(running_word_count(spark, base_dir), on_row, schema).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 TOKENS_CTE = """
