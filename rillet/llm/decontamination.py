@@ -2,7 +2,8 @@
 
 A text becomes a template: capitalised words, numbers and the units after them turn into
 typed placeholders, everything else into lower-case words. Template windows of five words
-are joined by hash. A document leaks an item if it holds at least 80 % of the item's
+are joined by hash, and so are the same windows with their names left as words, since text in
+capitals or in small letters does not show what a name is. A document leaks an item if it holds at least 80 % of the item's
 windows and its slots are consistent: a value of the item stands for the same value
 throughout a passage.
 
@@ -46,27 +47,42 @@ def template(valued: Column) -> Column:
     return F.regexp_replace(valued, "([@#%])[^ ]*", "$1")
 
 
+def caseless(valued: Column) -> Column:
+    """The template with names as words, which is the same in capitals and small letters."""
+    return F.regexp_replace(as_words(valued), "([#%])[^ ]*", "$1")
+
+
+def as_words(valued: Column) -> Column:
+    """Names without their sign; a sharp s is spelled out, as capitals do."""
+    return F.replace(F.translate(valued, "@", ""), F.lit("\u00df"), F.lit("ss"))
+
+
 def windows(valued: Column) -> Column:
-    """Every window: its place, hash and words, unless it has fewer than two plain words."""
+    """Every window: its place, template, caseless form and words."""
     def cut(w: Column) -> Column:
         places = F.when(F.size(w["words"]) >= WINDOW, F.sequence(F.lit(1), F.size(w["words"]) - WINDOW + 1)
                         ).otherwise(F.array().cast("array<int>"))
         return F.transform(places, lambda i: F.struct(
-            i.alias("place"), F.array_join(F.slice(w["plain"], i, WINDOW), " ").alias("window"),
+            i.alias("place"), F.array_join(F.slice(w["template"], i, WINDOW), " ").alias("window"),
+            F.array_join(F.slice(w["caseless"], i, WINDOW), " ").alias("caseless"),
             F.slice(w["words"], i, WINDOW).alias("words")))
 
-    found = bound(valued, lambda v: bound(F.struct(
-        F.split(v, " ").alias("words"), F.split(template(v), " ").alias("plain")), cut))
-    return F.filter(found, lambda w: telling(w["window"]))
+    return bound(valued, lambda v: bound(F.struct(
+        F.split(v, " ").alias("words"), F.split(template(v), " ").alias("template"),
+        F.split(caseless(v), " ").alias("caseless")), cut))
 
 
 def telling(window: Column) -> Column:
     return window.rlike(r"(^| )[^@#% ]+ (.* )?[^@#% ]+( |$)")
 
 
-def steps(text: Column, every_word: bool) -> Column:
+def forms(window: Column) -> Column:
+    """Hashes that tell a window: of its template and, if it holds names, of its caseless form."""
+    return F.array_distinct(F.array(F.xxhash64(window["window"]), F.xxhash64(window["caseless"])))
+
+
+def steps(whole: Column, every_word: bool) -> Column:
     """Windows in steps of WINDOW words from the start, or from each of the first words."""
-    whole = template(valued_words(text))
     step = F.lit(rf"(?:[^ ]+ ){{{WINDOW - 1}}}[^ ]+")
     if not every_word:
         return F.regexp_extract_all(whole, step, F.lit(0))
@@ -82,9 +98,10 @@ def row_key() -> Column:
 
 def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Row key and doc_id of documents with the items they leak, as `leaks` describes."""
-    asked = items.select("item_id", F.explode(windows(valued_words(F.col("text")))).alias("w")).select(
-        "item_id", F.xxhash64("w.window").alias("hash"), F.col("w.place").alias("item_place"),
-        F.col("w.words").alias("item_words")).distinct()
+    asked = items.select("item_id", F.explode(windows(valued_words(F.col("text")))).alias("w")).where(
+        telling(F.col("w.window"))).select(
+        "item_id", F.explode(forms(F.col("w"))).alias("hash"), F.xxhash64("w.window").alias("item_template"),
+        F.col("w.place").alias("item_place"), F.col("w.words").alias("item_words")).distinct()
     asked = stored(asked, "benchmark-windows")
     sizes = asked.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
     short = not sizes.where(F.col("n_windows") <= SHORT_ITEM - WINDOW).isEmpty()
@@ -92,13 +109,20 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
     hint = F.broadcast if asked.count() <= BROADCAST_WINDOWS else lambda frame: frame
 
     docs = docs.select("doc_id", "text", row_key().alias("row"))
-    pairs = stored(docs.select("row", F.explode(steps(F.col("text"), short)).alias("window"))
+    valued = docs.select("row", valued_words(F.col("text")).alias("valued"))
+    valued = valued.select("row", template(F.col("valued")).alias("template"),
+                           caseless(F.col("valued")).alias("caseless"))
+    pairs = stored(valued.select("row", F.explode(F.concat(
+                       steps(F.col("template"), short), steps(F.col("caseless"), short))).alias("window"))
                    .select("row", F.xxhash64("window").alias("hash"))
                    .join(hint(asked.select("item_id", "hash").distinct()), "hash")
                    .select("row", "item_id").distinct(), "leak-candidates")
     texts = docs.join(pairs.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
     held = texts.select("row", "doc_id", F.explode(windows(valued_words(F.col("text")))).alias("w"))
-    matched = (held.withColumn("hash", F.xxhash64("w.window")).join(hint(asked), "hash")
+    # Windows that agree in both forms are met twice; the template stands for both.
+    matched = (held.select("*", F.xxhash64("w.window").alias("template"), F.explode(forms(F.col("w"))).alias("hash"))
+               .join(hint(asked), "hash")
+               .where((F.col("hash") == F.col("item_template")) | (F.col("template") != F.col("item_template")))
                .join(pairs, ["row", "item_id"], "left_semi"))
     covered = matched.groupBy("row", "doc_id", "item_id").agg(
         F.countDistinct("item_place").alias("matched"))
@@ -107,6 +131,7 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
     # places in document and item differ by the same number.
     slots = F.filter(F.arrays_zip(F.col("item_words").alias("of"), F.col("w.words").alias("is")),
                      lambda z: z["of"].rlike("^[@#%]"))
+    slots = F.transform(slots, lambda z: F.struct(as_words(z["of"]).alias("of"), as_words(z["is"]).alias("is")))
     passage = ["row", "item_id", "shift"]
     values = (matched.select("row", "item_id", (F.col("w.place") - F.col("item_place")).alias("shift"),
                              F.explode(slots).alias("slot"))

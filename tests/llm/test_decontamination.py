@@ -34,6 +34,16 @@ def test_leaks(spark):
     assert leaks(docs.limit(0), items).count() == 0 and leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_in_capitals_and_small_letters(spark):
+    item = ("Esci is a town in Italy. Bern is older than Esci. Anna walks 12 km from Esci to Bern. "
+            "Die Straße ist lang.")
+    texts = [item.upper(), item.lower(), item, item.replace("Esci", "Rome"), "Bern is a town. " + LEAD]
+    docs = spark.createDataFrame([(i, LEAD + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {(r.doc_id, r.n_windows == r.matched, r.reworded) for r in leaks(docs, items).collect()}
+    assert got == {(0, True, False), (1, True, False), (2, True, False), (3, True, True)}
+
+
 def test_whole_items_planted_in_documents(spark, sf_mid):
     from rillet.llm.decontamination import document_leaks
 
