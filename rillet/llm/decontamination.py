@@ -124,26 +124,26 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
                .join(hint(asked), "hash")
                .where((F.col("hash") == F.col("item_template")) | (F.col("template") != F.col("item_template")))
                .join(pairs, ["row", "item_id"], "left_semi"))
-    covered = matched.groupBy("row", "doc_id", "item_id").agg(
-        F.countDistinct("item_place").alias("matched"))
+    matched = matched.withColumn("shift", F.col("w.place") - F.col("item_place"))
 
     # A value of the item may stand for one value only within a passage, which is where the
-    # places in document and item differ by the same number.
+    # places in document and item differ by the same number. Other passages do not count.
     slots = F.filter(F.arrays_zip(F.col("item_words").alias("of"), F.col("w.words").alias("is")),
                      lambda z: z["of"].rlike("^[@#%]"))
     slots = F.transform(slots, lambda z: F.struct(as_words(z["of"]).alias("of"), as_words(z["is"]).alias("is")))
     passage = ["row", "item_id", "shift"]
-    values = (matched.select("row", "item_id", (F.col("w.place") - F.col("item_place")).alias("shift"),
-                             F.explode(slots).alias("slot"))
+    values = (matched.select(*passage, F.explode(slots).alias("slot"))
               .groupBy(*passage, "slot").count()
               .groupBy(*passage, F.col("slot.of").alias("of"))
               .agg((F.max("count") / F.sum("count")).alias("agreed"),
                    F.max(F.col("slot.of") != F.col("slot.is")).alias("other"))
-              .groupBy("row", "item_id").agg(F.min("agreed").alias("agreed"),
-                                             F.max("other").alias("other")))
-    return (covered.join(hint(sizes), "item_id").join(values, ["row", "item_id"], "left")
-            .withColumn("share", F.col("matched") / F.col("n_windows"))
-            .where((F.col("share") >= SHARE) & (F.coalesce("agreed", F.lit(1.0)) >= CONSISTENT)))
+              .groupBy(*passage).agg(F.min("agreed").alias("agreed"), F.max("other").alias("other")))
+    covered = (matched.select(*passage, "doc_id", "item_place").join(values, passage, "left")
+               .where(F.coalesce("agreed", F.lit(1.0)) >= CONSISTENT)
+               .groupBy("row", "doc_id", "item_id").agg(
+                   F.countDistinct("item_place").alias("matched"), F.max("other").alias("other")))
+    return (covered.join(hint(sizes), "item_id").withColumn("share", F.col("matched") / F.col("n_windows"))
+            .where(F.col("share") >= SHARE))
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -34,6 +34,15 @@ def test_leaks(spark):
     assert leaks(docs.limit(0), items).count() == 0 and leaks(docs, items.limit(0)).count() == 0
 
 
+def test_an_inconsistent_passage_leaves_other_passages_alone(spark):
+    exact = ITEMS[0][1]
+    mixed = "A train leaves Madrid at 9.15 and drives 350 km to Lisbon. How long does the train from Paris need?"
+    texts = [LEAD + exact + " and then " + mixed, mixed + " " + LEAD + exact, mixed + " " + LEAD + mixed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
+    assert {(r.doc_id, r.reworded) for r in leaks(docs, items).collect()} == {(0, False), (1, False)}
+
+
 def test_items_in_capitals_and_small_letters(spark):
     item = ("Esci is a town in Italy. Bern is older than Esci. Anna walks 12 km from Esci to Bern. "
             "Die Straße ist lang.")
