@@ -5,7 +5,8 @@ typed placeholders, everything else into lower-case words. Template windows of f
 are joined by hash, and so are the same windows with their names left as words, since text in
 capitals or in small letters does not show what a name is. A document leaks an item if it holds at least 80 % of the item's
 windows and its slots are consistent: a value of the item stands for the same value
-throughout a passage.
+throughout a passage. Windows with fewer than two plain words tell nothing; an item that
+has no others, or fewer than five words, is leaked where all its words stand in a row.
 
 A document is first read in steps of five words. A passage that keeps 80 % of an item's
 windows has nine words in a row unchanged, unless the item is very short, and so holds a
@@ -91,6 +92,35 @@ def steps(whole: Column, every_word: bool) -> Column:
         for k in range(WINDOW)]))
 
 
+def literal(valued: Column) -> Column:
+    """The words with their values, between blanks."""
+    return F.concat(F.lit(" "), F.translate(as_words(valued), "#%", ""), F.lit(" "))
+
+
+def starts(words: Column, size: int) -> Column:
+    """Every run of `size` words, each once."""
+    run = rf"(?<= )(?=((?:[^ ]+ ){{{size}}}))"
+    return F.array_distinct(F.regexp_extract_all(words, F.lit(run), F.lit(1)))
+
+
+def verbatim_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """row, doc_id and item_id where a document holds all words of an item in a row.
+
+    Documents are joined by the first words of an item, at most WINDOW, and then searched
+    for the whole of it.
+    """
+    asked = items.withColumn("start", F.regexp_extract("words", rf"^ ((?:[^ ]+ ){{1,{WINDOW}}})", 1))
+    sizes = [r[0] for r in asked.select(F.size(F.split("start", " ")) - 1).distinct().collect()]
+    texts = docs.select("row", "doc_id", literal(valued_words(F.col("text"))).alias("held"))
+    runs = texts.select("row", F.explode(F.concat(*[starts(F.col("held"), n) for n in sizes])).alias("start"))
+    wanted = (runs.join(asked, "start").select("row", "item_id", "words").distinct()
+              .groupBy("row").agg(F.collect_list(F.struct("item_id", "words")).alias("wanted")))
+    return (texts.join(wanted, "row")
+            .select("row", "doc_id", F.explode(F.filter(
+                "wanted", lambda w: F.contains(F.col("held"), w["words"]))).alias("item"))
+            .select("row", "doc_id", "item.item_id"))
+
+
 def row_key() -> Column:
     """Equal for repeated rows only; also set where doc_id is null."""
     return F.xxhash64("doc_id", "text")
@@ -98,8 +128,11 @@ def row_key() -> Column:
 
 def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Row key and doc_id of documents with the items they leak, as `leaks` describes."""
-    asked = items.select("item_id", F.explode(windows(valued_words(F.col("text")))).alias("w")).where(
-        telling(F.col("w.window"))).select(
+    items = items.select("item_id", valued_words(F.col("text")).alias("valued")).where("valued != ''")
+    items = items.withColumn("windows", F.filter(windows(F.col("valued")), lambda w: telling(w["window"])))
+    untold = stored(items.where(F.size("windows") == 0).select(
+        "item_id", literal(F.col("valued")).alias("words")).distinct(), "verbatim-items")
+    asked = items.select("item_id", F.explode("windows").alias("w")).select(
         "item_id", F.explode(forms(F.col("w"))).alias("hash"), F.xxhash64("w.window").alias("item_template"),
         F.col("w.place").alias("item_place"), F.col("w.words").alias("item_words")).distinct()
     asked = stored(asked, "benchmark-windows")
@@ -142,16 +175,22 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
                .where(F.coalesce("agreed", F.lit(1.0)) >= CONSISTENT)
                .groupBy("row", "doc_id", "item_id").agg(
                    F.countDistinct("item_place").alias("matched"), F.max("other").alias("other")))
-    return (covered.join(hint(sizes), "item_id").withColumn("share", F.col("matched") / F.col("n_windows"))
-            .where(F.col("share") >= SHARE))
+    found = (covered.join(hint(sizes), "item_id").withColumn("share", F.col("matched") / F.col("n_windows"))
+             .where(F.col("share") >= SHARE)
+             .select("row", "doc_id", "item_id", "n_windows", "matched", "share", "other"))
+    if untold.isEmpty():
+        return found
+    one = F.lit(1).cast("long")
+    return found.unionByName(verbatim_rows(docs, untold).select(
+        "*", one.alias("n_windows"), one.alias("matched"), F.lit(1.0).alias("share"), F.lit(False).alias("other")))
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, n_windows, matched, share and reworded for every leaked item.
 
     A row for each pair, also if rows of either table repeat. Texts and items that are
-    null or have fewer than five words leak nothing. `reworded` tells that a name, number
-    or unit differs. Other columns are left out.
+    null or have no word leak nothing. An item that is looked for as a whole counts as one
+    window. `reworded` tells that a name, number or unit differs. Other columns are left out.
     """
     return leaking_rows(docs, items).groupBy("doc_id", "item_id").agg(
         F.max("n_windows").alias("n_windows"), F.max("matched").alias("matched"),

@@ -43,6 +43,16 @@ def test_an_inconsistent_passage_leaves_other_passages_alone(spark):
     assert {(r.doc_id, r.reworded) for r in leaks(docs, items).collect()} == {(0, False), (1, False)}
 
 
+def test_items_without_telling_windows_are_found_word_by_word(spark):
+    texts = ["What is 12 + 34 * 56?", "Who Wrote The Old Song Of Bern And Rome", "Name three rivers", "7 + 8"]
+    items = spark.createDataFrame([*enumerate(texts), (9, "?!"), (0, texts[0])], "item_id long, text string")
+    docs = [*(LEAD + t + " and more" for t in texts), texts[0], texts[1].upper(), "What is 12 + 34 * 57?",
+            "Who Wrote The Old Song Of Bern And Paris", "Rename three rivers", "17 + 8", "7 + 88", None, ""]
+    docs = spark.createDataFrame([*enumerate(docs), (0, docs[0])], "doc_id long, text string")
+    found = [(r.doc_id, r.item_id, r.share, r.reworded) for r in leaks(docs, items).collect()]
+    assert sorted(found) == [(d, i, 1.0, False) for d, i in [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (5, 1)]]
+
+
 def test_items_in_capitals_and_small_letters(spark):
     item = ("Esci is a town in Italy. Bern is older than Esci. Anna walks 12 km from Esci to Bern. "
             "Die Straße ist lang.")
