@@ -7,8 +7,8 @@ The store has two Parquet folders with one sub-folder per committed batch:
 * `deltas`: the same entries summed by source, language and version.
 
 Totals are the sum of all deltas. Inserts, deletes and revised counts are all additions,
-so batches commute, and a batch id that is committed again replaces its own folders and
-changes nothing.
+so batches commute. A folder counts once it is written to the end and is never changed
+after that, so a batch id that is committed again changes nothing, whatever came after it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from rillet.session import scratch_path
 
 KEYS = ["source", "lang", "tokenizer_version"]
 LEDGER = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long, sign int"
+DONE = "_SUCCESS"
 DELTAS = ("source string, lang string, tokenizer_version string, documents long, tokens long")
 
 
@@ -53,21 +54,27 @@ class TokenRollup:
         self.spark = spark
         self.path = path
 
+    def _exists(self, path: str) -> bool:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place)
+
     def _stored(self, part: str, schema: str) -> DataFrame:
-        """All committed batches of a part; a folder that does not exist yet holds none."""
-        jvm = self.spark._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}")
-        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
-            return self.spark.createDataFrame([], f"{schema}, batch string")
-        return self.spark.read.schema(f"{schema}, batch string").parquet(f"{self.path}/{part}")
-
-    def valid_counts(self, before: str | None = None) -> DataFrame:
-        """What the ledger holds as valid, without the batch that is about to be replaced."""
-        entries = self._stored("ledger", LEDGER)
-        if before is not None:
-            entries = entries.where(F.col("batch") != before)
-        return (entries.groupBy("doc_id", *KEYS, "n_tokens").agg(F.sum("sign").alias("copies"))
-                .where("copies != 0"))
+        """All batches of a part that are written to the end."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}")
+        batches = []
+        if self._exists(f"{self.path}/{part}"):
+            files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            batches = [b.getPath().toString() for b in files.listStatus(folder)]
+        whole = [b for b in batches if self._exists(f"{b}/{DONE}")]
+        return self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+    def valid_counts(self) -> DataFrame:
+        """What the ledger holds as valid."""
+        return (self._stored("ledger", LEDGER).groupBy("doc_id", *KEYS, "n_tokens")
+                .agg(F.sum("sign").alias("copies")).where("copies != 0"))
 
     def commit(self, batch: str, inserted: DataFrame | None = None,
                deleted: DataFrame | None = None) -> None:
@@ -77,23 +84,28 @@ class TokenRollup:
         `inserted` that repeat are counted as often as they occur; deleting an id takes
         back all its valid counts, and deleting an unknown id changes nothing.
         """
+        # The ledger goes first: a batch that fails before its deltas are written gets them
+        # from its ledger when it is committed again.
+        ledger, deltas = (f"{self.path}/{part}/batch={batch}" for part in ("ledger", "deltas"))
+        if not self._exists(f"{ledger}/{DONE}"):
+            self._write(self._entries(inserted, deleted), ledger)
+        if not self._exists(f"{deltas}/{DONE}"):
+            self._write(self.spark.read.schema(LEDGER).parquet(ledger).groupBy(*KEYS)
+                        .agg(F.sum("sign").alias("documents"),
+                             F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens")), deltas)
+
+    def _entries(self, inserted: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+        """The signed entries of a new batch."""
         columns = ["doc_id", *KEYS, "n_tokens"]
         entries = self.spark.createDataFrame([], LEDGER)
         if inserted is not None:
             entries = entries.unionByName(inserted.select(*columns, F.lit(1).alias("sign")))
         if deleted is not None:
-            gone = self.valid_counts(before=batch).join(
+            gone = self.valid_counts().join(
                 deleted.select("doc_id").distinct(), "doc_id", "left_semi")
             entries = entries.unionByName(
                 gone.select(*columns, (-F.col("copies")).cast("int").alias("sign")))
-        # The ledger goes first: a batch that fails before its deltas are written is
-        # committed again as a whole and replaces what it left.
-        ledger = f"{self.path}/ledger/batch={batch}"
-        entries.write.mode("overwrite").parquet(ledger)
-        (self.spark.read.schema(LEDGER).parquet(ledger).groupBy(*KEYS)
-         .agg(F.sum("sign").alias("documents"),
-              F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens"))
-         .write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch}"))
+        return entries
 
     def totals(self) -> DataFrame:
         """Valid documents and tokens by key; keys whose documents are all gone are left out."""

@@ -32,6 +32,21 @@ def test_inserts_deletes_revisions_and_replays(spark, tmp_path):
     assert totals(rollup) == {}
 
 
+def test_a_replay_after_later_batches_changes_nothing(spark, tmp_path):
+    def counts(text):
+        return count_documents(spark.createDataFrame([(1, text, "web", "en", "")], SCHEMA), "v1")
+
+    rollup, one = TokenRollup(spark, str(tmp_path / "rollup")), spark.createDataFrame([(1,)], "doc_id long")
+    rollup.commit("b1", inserted=counts("a b"))
+    rollup.commit("b2", inserted=counts("a b c"), deleted=one)
+    # As if the second batch had stopped before its deltas were written to the end.
+    (tmp_path / "rollup/deltas/batch=b2/_SUCCESS").unlink()
+    rollup.commit("b3", inserted=counts("a b c d e"), deleted=one)
+    for _ in range(2):
+        rollup.commit("b2", inserted=counts("a b c"), deleted=one)
+        assert totals(rollup) == {("web", "en", "v1"): (1, 5)}
+
+
 def test_empty_batch(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path / "rollup"))
     rollup.commit("b1", inserted=count_documents(spark.createDataFrame([], SCHEMA), "v1"))
