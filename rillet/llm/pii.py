@@ -4,10 +4,12 @@ The patterns find plainly written email addresses, IP addresses, payment cards a
 phone numbers. A bidirectional LSTM with a conditional random field learns the same
 spans, and rewritten forms of them, in their context; it adds spans that the patterns
 miss, such as a phone number without its plus sign or an address with "at" and "dot".
+An "at" in brackets before a dotted host is plain enough to need no tagger.
 
 The tagger reads overlapping windows. A span that two windows see differently is taken
 from the window where it lies farther from the edges. All four kinds need a digit, an at
-sign or a spelled-out dot, so windows without any of these hold nothing and are not read.
+sign, a spelled-out dot or the word "at" before a dotted host, so windows without any of
+these hold nothing and are not read.
 """
 
 from __future__ import annotations
@@ -39,9 +41,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-EVIDENCE = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b")
+EVIDENCE = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b|\b[Aa][Tt]\b(?=[\])]? ?[\w-]++ ?[\[(]?\.[\])]? ?[\w-])")
 SPELLED = re.compile(r"[\w.+-]+ ?[\[(]?(?:@|\bat\b)[\])]? ?[\w-]+(?: ?[\[(]?(?:\.|\bdot\b)[\])]? ?[\w-]+)+",
                      re.IGNORECASE)
+BRACKETED = re.compile(r"(?<![\w.+-])[\w.+-]++ ?(?:\[at\]|\(at\)) ?[\w-]++"
+                       r"(?:(?:\.| ?\[(?:\.|dot)\] ?| ?\((?:\.|dot)\) ?| dot )[\w-]++)+", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # place in KINDS, start, end
 
@@ -129,7 +133,10 @@ def rewritten(kind: int, text: str, draw: np.random.Generator) -> str:
         name = "".join(map(other, name))
         if form > 1:
             return f"{name}@{host}"
-        at, dot = ((" at ", " dot "), (" [at] ", " [dot] "))[form]
+        at, dot = ((" at ", " dot "), (" [at] ", " [dot] "), (" at ", "."), (" [at] ", "."),
+                   (" (at) ", "."))[draw.integers(5)]
+        name = name[:draw.integers(2, max(3, len(name) + 1))].rstrip(".") or name
+        host = "".join(map(other, host)) if draw.integers(2) else host
         return name + at + host.replace(".", dot)
     if kind == 1:
         return ".".join(str(draw.integers(1, 256)) for _ in range(4))
@@ -258,12 +265,13 @@ def train(docs: DataFrame) -> tagger.Weights | None:
 
 def found_spans(texts: list[str | None], weights: tagger.Weights | None
                 ) -> Iterator[tuple[list[Span], list[Span]]]:
-    """For each text the patterns' spans and those that the tagger adds; nulls have none."""
+    """For each text the patterns' spans and those of rewritten forms; nulls have none."""
     whole = [t or "" for t in texts]
     tagged = tagged_spans(whole, weights) if weights else [[]] * len(whole)
     for text, more in zip(whole, tagged, strict=True):
         plain = pattern_spans(text)
-        yield plain, apart([s for s in more if plausible(s[0], text[s[1]:s[2]])], plain)
+        bracketed = [(0, *m.span()) for m in BRACKETED.finditer(text)]
+        yield plain, apart(bracketed + [s for s in more if plausible(s[0], text[s[1]:s[2]])], plain)
 
 
 def spans_of(text: Column, weights: tagger.Weights | None, spark: SparkSession) -> Column:

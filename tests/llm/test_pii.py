@@ -85,6 +85,21 @@ def test_learned_spans_add_to_the_plain_ones(weights):
     assert plain == [] and [text[a:b] for _, a, b in more] == ["(456) 555-2186"]
 
 
+@pytest.mark.parametrize("address", [
+    "anna [at] mail.example.com", "ben.k(at)post.example.org", "carla [AT] mail[.]example[.]com"])
+def test_addresses_with_a_bracketed_at_sign(weights, address):
+    text = f"nobody asked, so write to {address}. Then wait"
+    for w in (weights, None):
+        (plain, more), = pii.found_spans([text], w)
+        assert plain == [] and [text[a:b] for _, a, b in more] == [address]
+
+
+def test_the_tagger_reads_and_learns_at_before_a_dotted_host(weights):
+    text = "nobody at the office asked, so write to ben.k at mail.example.com about the order again"
+    assert [text[a:b] for _, a, b in next(pii.found_spans([text], weights))[1]] == ["ben.k at mail.example.com"]
+    assert list(pii.windows(["look at mail.example.com"])) and not list(pii.windows(["look at the office"]))
+
+
 def test_odd_rows_and_masking(spark, weights):
     rows = [(1, None, 1), (2, "", 2), (2, "", 2), (3, "no data", 3), (None, "\U0001f600 a@b.co, 10.0.0.1", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
