@@ -238,18 +238,29 @@ def short_contexts(nodes: DataFrame) -> DataFrame:
 def window_scores(docs: DataFrame) -> DataFrame:
     """window, uses and score, the log10 probability of its last byte, for rows as above."""
     weighed = stored(long_contexts(window_counts(docs)), "long-contexts")
-    above = F.shiftright("node", 8)
+    @F.arrow_udf("array<double>")
+    def spread(nodes: pa.Array) -> pa.Array:
+        """All `sure`, then all `rest` and all `last`, each by the decisions so far."""
+        table, flat = np.full((len(nodes), 3, 256), np.nan), nodes.flatten()
+        rows = np.repeat(np.arange(len(nodes)), nodes.value_lengths().to_numpy())
+        place = flat.field("node").to_numpy() & 255
+        for k, name in enumerate(("sure", "rest", "last")):
+            table[rows, k, place] = flat.field(name).to_numpy()
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * 768), pa.array(table.ravel()))
+
     short = (short_contexts(weighed.where("node is not null").select("node", "zeros", "ones", "log_weighted"))
-             .groupBy(above.alias("context")).agg(F.map_from_entries(F.collect_list(F.struct(
-                 F.col("node").bitwiseAND(255).cast("int"), F.struct("sure", "rest", "last")))).alias("short")))
+             .groupBy(F.shiftright("node", 8).alias("context"))
+             .agg(F.collect_list(F.struct("node", "sure", "rest", "last")).alias("nodes"))
+             .select("context", spread("nodes").alias("short")))
     found = weighed.where("window is not null").select(
         "window", "uses", "chances", F.shiftright("window", 8).bitwiseAND((1 << 8 * (TOP - 1)) - 1).alias("context"))
 
     def decision(i: int) -> Column:
         byte = F.col("window").bitwiseAND(255)
-        top = F.element_at("short", (F.shiftright(byte, 8 - i) + (1 << i)).cast("int"))
-        one = top["sure"] + top["rest"] * F.coalesce(F.get("chances", F.lit(i)), top["last"])
-        return F.log10(F.when(F.shiftright(byte, 7 - i).bitwiseAND(1) == 1, one).otherwise(1 - one))
+        place = (F.shiftright(byte, 8 - i) + (1 << i)).cast("int")
+        longer = F.coalesce(F.get("chances", F.lit(i)), F.get("short", place + 512))
+        one = F.get("short", place) + F.get("short", place + 256) * longer
+        return F.log10(F.abs(1 - F.shiftright(byte, 7 - i).bitwiseAND(1) - one))
 
     return found.join(short, "context").select("window", "uses", sum(map(decision, range(8))).alias("score"))
 
