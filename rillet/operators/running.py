@@ -70,13 +70,22 @@ def _summary(p: Prefix, order_struct: Column) -> Column:
     return F.max_by(F.struct(c.alias("v")), order_struct)
 
 
+def _carried(p: Prefix) -> Column:
+    return F.struct(F.col(p.name).alias("v")) if p.kind == "prev" else F.col(p.name)
+
+
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-            bucket: Column, aggregates: Sequence[Prefix]) -> DataFrame:
+            bucket: Column, aggregates: Sequence[Prefix],
+            before: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Prefix`` holding the running aggregate per key.
 
     ``order_by`` must be unique within a key for the result to be
     deterministic.  Rows with the same ``(key, bucket)`` land in one task, so
     the bucket width bounds the largest task.
+
+    ``before`` has the keys and one column per ``Prefix``, with what rows before
+    those of ``df`` came to.  It enters where earlier buckets are carried in, so it
+    moves no rows of ``df``.
     """
     for p in aggregates:
         if p.kind not in _KINDS:
@@ -100,6 +109,11 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
     order_struct = F.struct(*order)
     summary = data.groupBy(*keys, b).agg(
         *[_summary(p, order_struct).alias(part_names[p.name]) for p in aggregates])
+    if before is not None:
+        # Without a bucket, it sorts before all others.
+        summary = summary.unionByName(before.select(
+            *keys, F.lit(None).cast("bigint").alias(b),
+            *[_carried(p).alias(part_names[p.name]) for p in aggregates]))
     over_buckets = Window.partitionBy(*keys).orderBy(b)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -136,6 +150,25 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
     return joined.select(*[c for c in joined.columns if c not in drop], *out)
 
 
+def running_after(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                  aggregates: Sequence[Prefix], before: DataFrame) -> DataFrame:
+    """What ``before`` has come to after the rows of ``df``, for the keys in ``df``."""
+    order = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order_by])
+    parts = df.groupBy(*keys).agg(*[_summary(p, order).alias(p.name) for p in aggregates])
+    old = before.select(*keys, *[_carried(p).alias(f"__{p.name}") for p in aggregates])
+    out = []
+    for p in aggregates:
+        new, had = F.col(p.name), F.col(f"__{p.name}")
+        if p.kind in ("sum", "count"):
+            v = F.when(new.isNull(), had).when(had.isNull(), new).otherwise(new + had)
+        elif p.kind == "prev":
+            v = new["v"]
+        else:
+            v = F.greatest(new, had) if p.kind == "max" else F.least(new, had)
+        out.append(v.alias(p.name))
+    return parts.join(old, list(keys), "left").select(*keys, *out)
+
+
 def width_bucket(order_value: Column, width: int) -> Column:
     """Bucket of a non-decreasing numeric order column: floor(value / width)."""
     return F.floor(order_value / F.lit(width)).cast("bigint")

@@ -12,11 +12,12 @@ import functools
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.json import (integer_field, integer_or_digits_field, parse_object,
-                                   string_field)
+from rillet.functions.json import (bound, integer_field, integer_or_digits_field,
+                                   parse_object, string_field)
+from rillet.functions.rows import register
 from rillet.functions.text import tokens
 from rillet.operators.async_lookup import async_enrich
 from rillet.operators.count_windows import sliding_count_windows
@@ -42,13 +43,6 @@ def topic_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(*topics))
 
 
-def topic_scan(spark: SparkSession, base_dir: str,
-               topics: Sequence[str] = ALL_TOPICS) -> DataFrame:
-    """Records of the chosen topics as text with their position and time."""
-    records = read_table(spark, base_dir, "feed_records")
-    return topic_records(records, topics).select("topic", "partition", "offset", "ts", "value")
-
-
 def parse_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split app-message records into typed rows and rejected records.
 
@@ -56,15 +50,15 @@ def parse_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept only when its value is one JSON object; ``time_long`` is 0 when the
     field is missing, null or neither a JSON integer nor a string of digits.
     """
-    obj = parse_object(F.col("value"))
-    parsed = records.select("partition", "offset", "ts", "value", obj.alias("__obj"))
-    good = parsed.where(F.col("__obj").isNotNull()).select(
-        "partition", "offset", "ts",
-        string_field(F.col("__obj"), "name").alias("name"),
-        string_field(F.col("__obj"), "message").alias("message"),
-        F.coalesce(integer_or_digits_field(F.col("__obj"), "timeLong"), F.lit(0))
-        .alias("time_long"))
-    bad = parsed.where(F.col("__obj").isNull()).select("partition", "offset", "value")
+    def fields(obj: Column) -> Column:
+        return F.when(obj.isNotNull(), F.struct(
+            string_field(obj, "name").alias("name"), string_field(obj, "message").alias("message"),
+            F.coalesce(integer_or_digits_field(obj, "timeLong"), F.lit(0)).alias("time_long")))
+
+    parsed = records.select("partition", "offset", "ts", "value",
+                            bound(parse_object(F.col("value")), fields).alias("parsed"))
+    good = parsed.where(F.col("parsed").isNotNull()).select("partition", "offset", "ts", "parsed.*")
+    bad = parsed.where(F.col("parsed").isNull()).select("partition", "offset", "value")
     return good, bad
 
 
@@ -145,8 +139,7 @@ def valid_rules(records: DataFrame) -> DataFrame:
     A length beyond 32 bits counts as the nearest 32-bit number, which holds for
     the same words.
     """
-    obj = parse_object(F.col("value"))
-    limit = integer_field(obj, "length")
+    limit = bound(parse_object(F.col("value")), lambda obj: integer_field(obj, "length"))
     return (records.select("partition", "offset", "ts", limit.alias("limit"))
             .where(F.col("limit").isNotNull())
             .select("partition", "offset", "ts", F.greatest(F.lit(-(1 << 31)), F.least(
@@ -291,6 +284,29 @@ def async_enrichment(spark: SparkSession, base_dir: str,
                         result_col="name", capacity=capacity)
 
 
+def topic_field_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields the JSON objects of each topic have, of which type, how often and since when.
+
+    Only an object's own fields count.  Records that are not one JSON object add nothing.
+    """
+    register(spark)
+    return spark.sql("""
+        SELECT topic, field, type, count(*) AS records, min(ts) AS first_ts, max(ts) AS last_ts
+        FROM {records}, LATERAL json_fields(value) GROUP BY topic, field, type
+    """, records=read_table(spark, base_dir, "feed_records"))
+
+
+TOPIC_FIELD_REPORT_SQL = """
+WITH objects AS (
+  SELECT topic, ts, CAST(value AS JSON) AS v FROM feed_records
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT topic, key AS field,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+       count(*) AS records, min(ts) AS first_ts, max(ts) AS last_ts
+FROM objects, json_each(v) GROUP BY ALL
+"""
+
 TOPIC_SCAN_SQL = "SELECT topic, partition, \"offset\", ts, value FROM feed_records"
 
 APP_MESSAGES_CTE = """

@@ -15,6 +15,7 @@ from rillet.operators.count_windows import (arrival_numbers, sliding_count_windo
                                             tumbling_count_windows)
 from rillet.operators.ranking import top_k
 from rillet.operators.running import Prefix, running, width_bucket
+from rillet.operators.user_aggregate import Mean, UserAggregate, aggregate_by
 from rillet.operators.windows import gap_sessions
 from rillet.sources.tables import read_table
 
@@ -114,6 +115,19 @@ def rank_keys(totals: DataFrame, k: int) -> DataFrame:
     return ranked.select(F.col("rnk").cast("int"), "key", "total")
 
 
+def user_aggregate(spark: SparkSession, base_dir: str,
+                   aggregate: UserAggregate | None = None,
+                   result: str = "points BIGINT, mean DOUBLE") -> DataFrame:
+    """A user's own aggregate per key, by default the number and mean of its values."""
+    points = read_table(spark, base_dir, "metric_points")
+    return aggregate_by(points, ["key"], "value", aggregate or Mean(), result)
+
+
+USER_AGGREGATE_SQL = """
+SELECT key, count(value) AS points, avg(value) AS mean FROM metric_points GROUP BY key
+"""
+
+
 def top_key_by_total(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
     """The ``k`` keys with the largest 64-bit sum of values."""
     return rank_keys(key_totals(counted_points(spark, base_dir)), k)

@@ -3,8 +3,8 @@ runs to the end of the available input, and returns its sink read back.
 
 Three shapes recur:
 
-* per-row running folds (``rillet.streaming.folds``) into a file sink, which
-  is exactly-once through its own commit log;
+* results per input row or per number of rows (``rillet.streaming.folds``), whose
+  state is one stored row per key;
 * ``foreachBatch`` jobs that write ``<out>/batch=<id>`` with overwrite or a
   versioned table, so a replayed micro-batch rewrites the same data;
 * event-time jobs behind the exact lateness gate, which emit windows, sessions
@@ -26,15 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import tokens
+from rillet.operators.running import Prefix, micros_bucket, width_bucket
 from rillet.operators.windows import sliding_top_n, sliding_window_counts
 from rillet.plans import actions, feed, metrics
 from rillet.plans.readings import ALERT_INTERVAL_MS, parse_reading_lines, rising_alerts
+from rillet.plans.text import LINE_BUCKET
 from rillet.session import scratch_path
-from rillet.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
+from rillet.sources.tables import (SCHEMAS, read_table, read_table_stream, stored_rows,
+                                   table_path)
 from rillet.streaming.closing import ClosingStream
-from rillet.streaming.folds import count_window_sums, running_count, running_decimal_sum
+from rillet.streaming.folds import (count_window_sums, expiring_counts, running_totals,
+                                    sliding_count_sums)
 from rillet.streaming.runner import drain, drain_with_restarts
-from rillet.streaming.sinks import VersionedTable, upsert_counts, upsert_last_write
+from rillet.streaming.store import BucketStore
+
+# step(micro-batch, its number): results and the store's changed rows.
+Step = Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
 
 MONEY = "decimal(38,10)"
 HOUR_US = 3_600_000_000
@@ -69,6 +76,30 @@ class Job:
             return w.trigger(**(trigger or {"availableNow": True})).start()
         return start
 
+    def folded(self, rows: DataFrame, store: BucketStore, step: Step,
+               check: Callable[[DataFrame], None] | None = None,
+               trigger: dict | None = None) -> Callable[[], StreamingQuery]:
+        """Write each micro-batch's results to ``out`` and its changed rows to ``store``.
+
+        Both are named after the micro-batch and overwritten if it is replayed.
+        """
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                if check:
+                    check(batch)
+                results, changed = step(batch, batch_id)
+                results.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
+                store.write(batch_id, changed)
+            finally:
+                batch.unpersist()
+
+        return self.batch_sink(rows, sink, trigger)
+
+    def results(self, schema: str) -> DataFrame:
+        """What all micro-batches have written to ``out``."""
+        return stored_rows(self.spark, self.out, schema).drop("batch")
+
     def read_out(self, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
         reader = self.spark.read
         if schema:
@@ -95,16 +126,32 @@ def stream_occurrences(lines: DataFrame) -> DataFrame:
 WORD_COUNT_SCHEMA = "line_id BIGINT, pos INT, word STRING, count BIGINT"
 
 
+def _count_so_far(job: Job, rows: DataFrame, key: str, order: list[str], bucket: Column,
+                  columns: list[str], check: Callable[[DataFrame], None] | None = None,
+                  trigger: dict | None = None) -> Callable[[], StreamingQuery]:
+    """A query that gives every row the number of rows with its key so far."""
+    store = BucketStore(job.spark, f"{job.root}/counts", [key], f"{key} STRING, count BIGINT")
+
+    def step(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        counted, changed = running_totals(batch, batch_id, store, order, bucket,
+                                          [Prefix("count", "count", F.lit(1))])
+        return counted.select(*columns), changed
+
+    return job.folded(rows, store, step, check, trigger)
+
+
 def stream_word_count(spark: SparkSession, base_dir: str,
                       max_files_per_trigger: int | None = None,
-                      job_dir: str | None = None) -> DataFrame:
+                      job_dir: str | None = None,
+                      bucket_width: int = LINE_BUCKET) -> DataFrame:
     """One row per word occurrence with the word's count so far, over a stream."""
     job = Job(spark, "stream_word_count", job_dir)
     occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines",
                                                max_files_per_trigger))
-    counted = running_count(occ, ["word"], ["line_id", "pos"], WORD_COUNT_SCHEMA)
-    drain(job.file_sink(counted))
-    return job.read_out()
+    drain(_count_so_far(job, occ, "word", ["line_id", "pos"],
+                        width_bucket(F.col("line_id"), bucket_width),
+                        ["line_id", "pos", "word", "count"]))
+    return job.results(WORD_COUNT_SCHEMA)
 
 
 class FailOnce:
@@ -121,22 +168,6 @@ class FailOnce:
             raise RuntimeError("forced failure at a line starting with 'hello'")
 
 
-def _restartable(job: Job, df: DataFrame, fail: FailOnce) -> DataFrame:
-    write = _write_batch(job.out)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        try:
-            fail.check(batch)
-            write(batch.drop("__fail"), batch_id)
-        finally:
-            batch.unpersist()
-
-    restarts = drain_with_restarts(job.batch_sink(df, sink, {"processingTime": "1 second"}))
-    job.restarts = restarts
-    return job.spark.read.parquet(job.out)
-
-
 def restartable_word_count(spark: SparkSession, base_dir: str,
                            max_files_per_trigger: int | None = None,
                            job_dir: str | None = None) -> DataFrame:
@@ -144,12 +175,13 @@ def restartable_word_count(spark: SparkSession, base_dir: str,
     ``hello``, restarts from its checkpoint and loses or repeats nothing."""
     job = Job(spark, "restartable_word_count", job_dir)
     lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger)
-    occ = lines.select("line_id", F.col("line").startswith("hello").alias("__fail"),
+    occ = lines.select("line_id", F.col("line").startswith("hello").alias("fail"),
                        F.posexplode(tokens(F.col("line"))).alias("pos", "word"))
-    counted = running_count(occ, ["word"], ["line_id", "pos"],
-                            WORD_COUNT_SCHEMA + ", __fail BOOLEAN")
-    out = _restartable(job, counted, FailOnce(F.col("__fail")))
-    return out.select("line_id", "pos", "word", "count")
+    job.restarts = drain_with_restarts(_count_so_far(
+        job, occ, "word", ["line_id", "pos"], width_bucket(F.col("line_id"), LINE_BUCKET),
+        ["line_id", "pos", "word", "count"], FailOnce(F.col("fail")).check,
+        {"processingTime": "1 second"}))
+    return job.results(WORD_COUNT_SCHEMA)
 
 
 def resumable_line_count(spark: SparkSession, base_dir: str,
@@ -157,12 +189,45 @@ def resumable_line_count(spark: SparkSession, base_dir: str,
                          job_dir: str | None = None) -> DataFrame:
     """Running count of identical whole lines, surviving a forced failure."""
     job = Job(spark, "resumable_line_count", job_dir)
-    lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger).select(
-        "line_id", "line", F.col("line").startswith("hello").alias("__fail"))
-    counted = running_count(lines, ["line"], ["line_id"],
-                            "line_id BIGINT, line STRING, count BIGINT, __fail BOOLEAN")
-    out = _restartable(job, counted, FailOnce(F.col("__fail")))
-    return out.select("line_id", "line", "count")
+    lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger)
+    job.restarts = drain_with_restarts(_count_so_far(
+        job, lines.select("line_id", "line"), "line", ["line_id"],
+        width_bucket(F.col("line_id"), LINE_BUCKET), ["line_id", "line", "count"],
+        FailOnce(F.col("line").startswith("hello")).check, {"processingTime": "1 second"}))
+    return job.results("line_id BIGINT, line STRING, count BIGINT")
+
+
+def expiring_word_count_stream(spark: SparkSession, base_dir: str, ttl_ms: int = 1000,
+                               max_files_per_trigger: int | None = None,
+                               job_dir: str | None = None,
+                               bucket_width: int = LINE_BUCKET) -> DataFrame:
+    """Running word count over a stream, whose state expires ``ttl_ms`` after its last use.
+
+    Arrival times rise with ``line_id``, so a word that is ``ttl_ms`` behind the latest
+    line can never go on; it leaves the stored state.
+    """
+    job = Job(spark, "expiring_word_count_stream", job_dir)
+    store = BucketStore(spark, f"{job.root}/counts", ["word"], "word STRING, t BIGINT, n BIGINT")
+    lines = read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger)
+    occ = lines.select("line_id", F.unix_micros("arrival_ts").alias("t"),
+                       F.posexplode(tokens(F.col("line"))).alias("pos", "word"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            counted, changed = expiring_counts(
+                batch, batch_id, store, ["line_id", "pos"],
+                width_bucket(F.col("line_id"), bucket_width), "t", ttl_ms * 1000)
+            (counted.select("line_id", "pos", "word", "count")
+             .write.mode("overwrite").parquet(f"{job.out}/batch={batch_id}"))
+            latest = batch.agg(F.max("t")).first()[0]
+            store.write(batch_id, changed,
+                        None if latest is None else F.col("t") > latest - ttl_ms * 1000)
+        finally:
+            batch.unpersist()
+
+    drain(job.batch_sink(occ, sink))
+    return job.results(WORD_COUNT_SCHEMA)
 
 
 def topic_word_count(spark: SparkSession, base_dir: str,
@@ -174,22 +239,26 @@ def topic_word_count(spark: SparkSession, base_dir: str,
                                  [feed.WORD_FEED])
     occ = records.select("partition", "offset", "ts",
                          F.posexplode(tokens(F.col("value"))).alias("pos", "word"))
-    counted = running_count(occ, ["word"], ["ts", "partition", "offset", "pos"],
-                            "partition INT, offset BIGINT, pos INT, word STRING, count BIGINT")
-    drain(job.file_sink(counted, trigger={"processingTime": "2 seconds"}))
-    return job.read_out()
+    drain(_count_so_far(job, occ, "word", ["ts", "partition", "offset", "pos"],
+                        micros_bucket(F.col("ts"), feed.TIME_BUCKET_SECONDS),
+                        ["partition", "offset", "pos", "word", "count"],
+                        trigger={"processingTime": "2 seconds"}))
+    return stored_rows(spark, job.out,
+                       "partition INT, offset BIGINT, pos INT, word STRING, count BIGINT")
 
 
 def word_count_upsert_stream(spark: SparkSession, base_dir: str,
                              job_dir: str | None = None) -> DataFrame:
     """Word-count table kept current by an idempotent upsert per micro-batch."""
     job = Job(spark, "word_count_upsert_stream", job_dir)
-    table = VersionedTable(spark, f"{job.root}/table", "word STRING, count BIGINT")
+    table = BucketStore(spark, f"{job.root}/table", ["word"], "word STRING, count BIGINT")
     occ = stream_occurrences(read_table_stream(spark, base_dir, "text_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        table.upsert(batch_id, counts, lambda prev, ch: upsert_counts(prev, ch, "word"))
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("more"))
+        had = table.read(before=batch_id)
+        table.write(batch_id, counts.join(had, "word", "left").select(
+            "word", (F.col("more") + F.coalesce("count", F.lit(0))).alias("count")))
 
     drain(job.batch_sink(occ, sink))
     return table.read()
@@ -212,15 +281,15 @@ def kv_upsert(spark: SparkSession, base_dir: str, value: str = "aaaaa",
     """Every member-id record SET into a key-value table (key = value text,
     constant value), last write winning; replays change nothing."""
     job = Job(spark, "kv_upsert", job_dir)
-    store = VersionedTable(spark, f"{job.root}/store", "key STRING, value STRING")
+    store = BucketStore(spark, f"{job.root}/store", ["key"], "key STRING, value STRING")
     records = feed.topic_records(read_table_stream(spark, base_dir, "feed_records"),
                                  [feed.MEMBER_IDS])
     writes = records.select(F.col("value").alias("key"), F.lit(value).alias("value"),
-                            F.struct("ts", "partition", "offset").alias("__order"))
+                            F.struct("ts", "partition", "offset").alias("order"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch_id, batch, lambda prev, ch: upsert_last_write(
-            prev, ch, "key", "__order", ["value"]))
+        store.write(batch_id, batch.groupBy("key").agg(
+            F.max_by("value", "order").alias("value")))
 
     drain(job.batch_sink(writes, sink))
     return store.read()
@@ -252,11 +321,17 @@ def count_window_sum_stream(spark: SparkSession, base_dir: str, size: int = 5,
     job = Job(spark, "count_window_sum_stream", job_dir)
     points = (read_table_stream(spark, base_dir, "metric_points", max_files_per_trigger)
               .where(F.col("value").isNotNull()))
-    sums = count_window_sums(points, ["key"], "point_id", "value", size,
-                             "key STRING, window_no BIGINT, first_point_id BIGINT, "
-                             "last_point_id BIGINT, total BIGINT")
-    drain(job.file_sink(sums))
-    return job.read_out()
+    store = BucketStore(spark, f"{job.root}/open", ["key"],
+                        "key STRING, n BIGINT, total BIGINT, first_id BIGINT")
+
+    def step(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        return count_window_sums(batch, batch_id, store, "point_id",
+                                 width_bucket(F.col("point_id"), metrics.POINT_BUCKET), "value", size)
+
+    drain(job.folded(points, store, step))
+    return job.results("key STRING, window_no BIGINT, first_id BIGINT, "
+                       "last_id BIGINT, total BIGINT").withColumnsRenamed(
+                           {"first_id": "first_point_id", "last_id": "last_point_id"})
 
 
 def top_key_by_total_stream(spark: SparkSession, base_dir: str, k: int = 1,
@@ -285,10 +360,19 @@ def running_city_takings_stream(spark: SparkSession, base_dir: str,
     receipts = (read_table_stream(spark, base_dir, "shop_receipts")
                 .dropDuplicates(["receipt_id"])
                 .where(F.col("money").isNotNull()))
-    totals = running_decimal_sum(receipts, ["province", "city"], ["receipt_id"], "money",
-                                 "receipt_id BIGINT, province STRING, city STRING, total DOUBLE")
-    drain(job.file_sink(totals))
-    return job.read_out()
+    store = BucketStore(spark, f"{job.root}/totals", ["province", "city"],
+                        f"province STRING, city STRING, total {MONEY}")
+
+    def step(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        rows, changed = running_totals(
+            batch, batch_id, store, ["receipt_id"], width_bucket(F.col("receipt_id"), RECEIPT_BUCKET),
+            [Prefix("total", "sum", F.col("money").cast(MONEY))])
+        return (rows.select("receipt_id", "province", "city", F.col("total").cast("double")),
+                changed.withColumn("total", F.col("total").cast(MONEY)))
+
+    drain(job.folded(receipts, store, step))
+    return stored_rows(spark, job.out,
+                       "receipt_id BIGINT, province STRING, city STRING, total DOUBLE")
 
 
 def stream_table_copy(spark: SparkSession, base_dir: str,

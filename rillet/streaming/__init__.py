@@ -1,2 +1,2 @@
-"""Structured Streaming building blocks: draining queries, per-key folds,
+"""Structured Streaming building blocks: draining queries, per-key results, stored state,
 exact lateness gates and idempotent table sinks."""

@@ -1,109 +1,108 @@
-"""Per-key sequential folds over a stream that emit one row per input row.
-
-Spark's streaming ``groupBy().count()`` emits one row per key and micro-batch.
-Jobs that need one output row per input row (a running count for every word
-occurrence) instead keep the per-key state themselves with
-``applyInPandasWithState``: a key's rows of a micro-batch are gathered, sorted
-by the explicit order columns, folded onto the stored state and emitted.  The
-result does not depend on how the stream is cut into micro-batches as long as
-batches arrive in order.  State lives in the state store (RocksDB), keyed and
-spread over tasks like any shuffle.
+"""Per-key results over a stream that depend on every earlier row of the key.
+
+Spark's streaming ``groupBy().count()`` emits one row per key and micro-batch.  Jobs
+that need a result per input row, or windows of a number of rows, work each micro-batch
+out with the batch operators instead.  What earlier micro-batches came to is kept per key
+in a ``BucketStore`` and carried into the first bucket of the key's order.  So a key with
+a third of all rows is spread over as many tasks as its rows have buckets, and only one
+row per key is stored.
+
+Results do not depend on how the stream is cut into micro-batches, as long as
+micro-batches arrive in order.  Each function returns a micro-batch's results and the
+store's changed rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rillet.operators.count_windows import sliding_count_windows
+from rillet.operators.running import Prefix, running, running_after
+from rillet.streaming.store import BucketStore
 
-def _gather(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    frames = list(pdfs)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return pdf.sort_values(list(order), kind="mergesort")
 
+def known_before(batch: DataFrame, store: BucketStore, version: int) -> DataFrame:
+    """Stored rows of the keys in ``batch``, as they were before ``version``."""
+    return store.read(before=version).join(
+        batch.select(*store.keys).distinct(), store.keys, "left_semi")
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  out_schema: str, count_col: str = "count") -> DataFrame:
-    """Add ``count_col``: rows of the key so far including this one.
 
-    ``out_schema`` lists the columns to emit, ``count_col BIGINT`` included.
+def running_totals(batch: DataFrame, version: int, store: BucketStore,
+                   order: Sequence[str | Column], bucket: Column,
+                   aggregates: Sequence[Prefix]) -> tuple[DataFrame, DataFrame]:
+    """One column per ``Prefix`` with the running aggregate over the whole stream.
+
+    The store has a value of the same name and type for each of them.
+    """
+    before = known_before(batch, store, version)
+    return (running(batch, store.keys, order, bucket, aggregates, before),
+            running_after(batch, store.keys, order, aggregates, before))
+
+
+def count_window_sums(batch: DataFrame, version: int, store: BucketStore, order: str,
+                      bucket: Column, value: str, size: int) -> tuple[DataFrame, DataFrame]:
+    """Sums over each complete group of ``size`` consecutive rows of a key.
+
+    The store has per key the number of its rows, ``n``, and of its open group the
+    ``total`` and the first order value, ``first_id``.
+    """
+    keys, n = store.keys, F.col("n")
+    before = known_before(batch, store, version)
+    count = [Prefix("n", "count", F.lit(1))]
+    window_no = (F.floor((n - 1) / size) + 1).cast("bigint").alias("window_no")
+    rows = running(batch, keys, [order], bucket, count, before).select(
+        *keys, window_no, F.lit(1).cast("bigint").alias("rows"), F.col(order).alias("first_id"),
+        F.col(order).alias("last_id"), F.col(value).cast("bigint").alias("total"))
+    open_rows = before.where(n % size != 0).select(
+        *keys, window_no, (n % size).alias("rows"), "first_id", F.col("first_id").alias("last_id"),
+        "total")
+    groups = rows.unionByName(open_rows).groupBy(*keys, "window_no").agg(
+        F.sum("rows").alias("rows"), F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"), F.sum("total").alias("total"))
+    unfinished = groups.where(F.col("rows") < size).drop("window_no", "rows", "last_id")
+    after = running_after(batch, keys, [order], count, before).join(unfinished, keys, "left")
+    return groups.where(F.col("rows") == size).drop("rows"), after
+
+
+def sliding_count_sums(batch: DataFrame, version: int, store: BucketStore,
+                       order: Sequence[str], bucket: Column, value: Column, size: int,
+                       slide: int) -> tuple[DataFrame, DataFrame]:
+    """At every ``slide``-th row of a key, ``n`` and the sum of its last ``size`` values.
+
+    The store is a ring: besides the keys it is keyed by ``slot``, the row's number
+    modulo ``size``, and has the ``n`` and ``value`` of the row that took the slot last.
     """
-    out = StructType.fromDDL(out_schema)
-    names = out.fieldNames()
-
-    def fold(key, pdfs, state: GroupState):
-        pdf = _gather(pdfs, order)
-        base = state.get[0] if state.exists else 0
-        n = len(pdf)
-        pdf[count_col] = np.arange(base + 1, base + n + 1, dtype=np.int64)
-        state.update((base + n,))
-        yield pdf[names]
-
-    return df.groupBy(*keys).applyInPandasWithState(
-        fold, out, StructType.fromDDL("n BIGINT"), "append", GroupStateTimeout.NoTimeout)
-
-
-def running_decimal_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                        out_schema: str, total_col: str = "total") -> DataFrame:
-    """Add ``total_col`` (DOUBLE): exact decimal running sum of ``value`` per key."""
-    out = StructType.fromDDL(out_schema)
-    names = out.fieldNames()
-
-    def fold(key, pdfs, state: GroupState):
-        pdf = _gather(pdfs, order)
-        total = Decimal(state.get[0]) if state.exists else Decimal(0)
-        totals = []
-        for v in pdf[value].tolist():
-            total += Decimal(repr(float(v)))
-            totals.append(float(total))
-        pdf[total_col] = totals
-        state.update((str(total),))
-        yield pdf[names]
-
-    return df.groupBy(*keys).applyInPandasWithState(
-        fold, out, StructType.fromDDL("total STRING"), "append", GroupStateTimeout.NoTimeout)
-
-
-def count_window_sums(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int,
-                      out_schema: str) -> DataFrame:
-    """Emit each complete group of ``size`` consecutive rows of a key once,
-    when its last row arrives: window_no, first and last order value, total.
-
-    State per key: the number of the current window, how many rows it holds,
-    its partial sum and its first order value.
+    keys = [k for k in store.keys if k != "slot"]
+    ring = store.read(before=version).join(batch.select(*keys).distinct(), keys, "left_semi")
+    before = ring.groupBy(*keys).agg(F.max("n").alias("n"))
+    rows = running(batch.withColumn("value", value.cast("bigint")), keys, order, bucket,
+                   [Prefix("n", "count", F.lit(1))], before).select(*keys, "n", "value")
+    both = rows.withColumn("new", F.lit(1)).unionByName(
+        ring.select(*keys, "n", "value", F.lit(None).cast("int").alias("new")))
+    windows = sliding_count_windows(both, keys, "n", size, slide, F.col("value"), F.col("new"))
+    after = rows.groupBy(*keys, (F.col("n") % size).cast("int").alias("slot")).agg(
+        F.max_by("value", "n").alias("value"), F.max("n").alias("n"))
+    return windows.drop("carried"), after
+
+
+def expiring_counts(batch: DataFrame, version: int, store: BucketStore, order: Sequence[str],
+                    bucket: Column, t: str, ttl: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``count``: rows of the key since one came ``ttl`` or more after the one before.
+
+    The store has per key the time and the ``count`` of its last row, as ``t`` and ``n``.
     """
-    out = StructType.fromDDL(out_schema)
-    names = out.fieldNames()
-    key_names = list(keys)
-
-    def fold(key, pdfs, state: GroupState):
-        pdf = _gather(pdfs, [order])
-        if state.exists:
-            wno, filled, partial, first = state.get
-        else:
-            wno, filled, partial, first = 1, 0, 0, None
-        rows = []
-        for oid, v in zip(pdf[order].tolist(), pdf[value].tolist()):
-            if filled == 0:
-                first = oid
-            filled += 1
-            partial += int(v)
-            if filled == size:
-                rows.append((*key, wno, first, oid, partial))
-                wno, filled, partial, first = wno + 1, 0, 0, None
-        state.update((wno, filled, partial, first))
-        cols = [*key_names, "window_no", "first_id", "last_id", "total"]
-        res = pd.DataFrame(rows, columns=cols)
-        res.columns = names
-        yield res
-
-    state_schema = StructType.fromDDL(
-        "window_no BIGINT, filled BIGINT, partial BIGINT, first_id BIGINT")
-    return df.groupBy(*keys).applyInPandasWithState(
-        fold, out, state_schema, "append", GroupStateTimeout.NoTimeout)
+    keys = store.keys
+    before = known_before(batch, store, version).select(*keys, "n", F.col("t").alias("prev_t"))
+    first = running(batch, keys, order, bucket, [Prefix("n", "count", F.lit(1)),
+                                                 Prefix("prev_t", "prev", t)], before)
+    fresh = F.col("prev_t").isNull() | (F.col(t) - F.col("prev_t") >= ttl)
+    # A count that goes on from the store began at 1.
+    counted = running(first.withColumn("start_n", F.when(fresh, F.col("n"))), keys, order, bucket,
+                      [Prefix("start", "max", "start_n")],
+                      before.select(*keys, F.lit(1).cast("bigint").alias("start")))
+    counted = counted.withColumn("count", F.col("n") - F.col("start") + 1)
+    last = F.max_by(F.struct(F.col(t).alias("t"), F.col("count").alias("n")), F.struct(*order))
+    return counted, counted.groupBy(*keys).agg(last.alias("r")).select(*keys, "r.*")

@@ -44,10 +44,11 @@ def test_json_objects_and_field_types(spark):
 
 def test_only_one_whole_json_object_counts(spark):
     # Made-up broker values with something after, or besides, the object.
-    vals = ['{"a":1} x}', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}, 2, {}', ' {"a":{"b":[1]}} ', '{"a":1,"a":2}']
+    vals = ['{"a":1} x}', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}, 2, {}',
+            '{"a":1}, "after the record"] x', '{"a":1}, "' + "x" * 40 + '"] x', ' {"a":{"b":[1]}} ', '{"a":1,"a":2}']
     df = spark.createDataFrame([(v,) for v in vals], "value STRING")
     got = [r[0] for r in df.select(J.parse_object(F.col("value")).isNotNull()).collect()]
-    assert got == [False] * 5 + [True] * 2
+    assert got == [False] * 7 + [True] * 2
 
 
 def test_numbers_with_a_trailing_line_break_do_not_parse(spark):

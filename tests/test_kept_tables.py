@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.async_lookup import async_enrich
 from rillet.operators.running import Prefix, running, width_bucket
-from rillet.plans import feed, line_jobs, metrics, profiles, readings, spend, text
+from rillet.plans import feed, line_jobs, metrics, profiles, readings, spend, text, topics
 from rillet.sources.text import number_lines, placed_lines
 from tests.oracle import assert_matches, duck, rows
 
@@ -23,7 +23,7 @@ def test_rejected_messages_keep_their_position(spark, odd_dir):
     kept = feed.parse_app_messages(spark, odd_dir, path)
     rejected = spark.read.parquet(path)
     assert rejected.columns == ["partition", "offset", "value"]
-    total = feed.topic_scan(spark, odd_dir, [feed.APP_MESSAGES]).count()
+    total = topics.topic_scan(spark, odd_dir, [feed.APP_MESSAGES]).count()
     assert 0 < rejected.count() == total - kept.count()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillet.plans import actions, feed, metrics, profiles, readings, shop, spend, text
+from rillet.plans import actions, feed, metrics, profiles, readings, shop, spend, text, topics
 from tests.oracle import assert_matches, duck
 
 CASES = [
@@ -11,7 +11,7 @@ CASES = [
     (actions.running_action_count, actions.RUNNING_ACTION_COUNT_SQL),
     (actions.broadcast_lookup, actions.BROADCAST_LOOKUP_SQL),
     (actions.enriched_pv_actions, actions.ENRICHED_PV_ACTIONS_SQL),
-    (feed.topic_scan, feed.TOPIC_SCAN_SQL),
+    (topics.topic_scan, feed.TOPIC_SCAN_SQL),
     (feed.parse_app_messages, feed.PARSE_APP_MESSAGES_SQL),
     (feed.message_equals_filter, feed.MESSAGE_EQUALS_FILTER_SQL),
     (feed.message_count_window, feed.MESSAGE_COUNT_WINDOW_SQL),
