@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 BATCH_ROWS = 1024
 BATCH_BYTES = 2 << 20
 GENERATION = 75_000
+LIBRARY_GENERATION = 300_000
 LONGEST_CACHED = 48
 
 # What the word tokenizer's rule file calls white space; str.split() also cuts at the
@@ -111,9 +112,9 @@ class Remembered(dict):
     a full one replaces the older, and very long texts are never kept.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], generation: int = GENERATION):
         super().__init__()
-        self.compute = compute
+        self.compute, self.generation = compute, generation
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
@@ -121,7 +122,7 @@ class Remembered(dict):
         if result is None:
             result = self.compute(text)
         if len(text) <= LONGEST_CACHED:
-            if len(self) >= GENERATION:
+            if len(self) >= self.generation:
                 self.older = dict(self)
                 self.clear()
             self[text] = result
@@ -131,11 +132,12 @@ class Remembered(dict):
 class ChunkIds:
     """Texts to token ids, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, rules: WordRules, encode_word: Callable[[str], Iterable[int]]):
+    def __init__(self, rules: WordRules, encode_word: Callable[[str], Iterable[int]],
+                 generation: int = GENERATION):
         special = rules.special
         words = Remembered(lambda w: array(
-            "I", [special[w]] if w in special else encode_word(w)).tobytes())
-        self.chunks = Remembered(lambda c: b"".join(map(words.__getitem__, rules.words(c))))
+            "I", [special[w]] if w in special else encode_word(w)).tobytes(), generation)
+        self.chunks = Remembered(lambda c: b"".join(map(words.__getitem__, rules.words(c))), generation)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
@@ -150,4 +152,4 @@ def library_chunks(path: str) -> ChunkIds:
     model = Tokenizer.from_file(path).model
     with open(path, encoding="utf-8") as f:
         rules = WordRules(json.load(f))
-    return ChunkIds(rules, lambda word: [t.id for t in model.tokenize(word)])
+    return ChunkIds(rules, lambda word: [t.id for t in model.tokenize(word)], LIBRARY_GENERATION)
