@@ -71,9 +71,12 @@ def test_repeated_and_missing_ids(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), 3, Fraction(1, 2)).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("contracted", [1_000_000, 1])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, contracted):
+    monkeypatch.setattr("rillet.llm.components.CONTRACTED", contracted)
     edges = [(i, i + 1) for i in range(100, 400)] + [(1, k) for k in range(1000, 1200)] + [(9, 9)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    graph = spark.createDataFrame(edges, "a long, b long").repartition(7)
+    got = {r.node: r.component for r in components(graph).collect()}
     assert got == {i: 100 for i in range(100, 401)} | {k: 1 for k in [1, *range(1000, 1200)]}
 
 
