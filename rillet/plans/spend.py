@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillet.operators.ranking import top_k
 from rillet.operators.windows import time_window_aggregates
 from rillet.session import scratch_path
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, replace_partitions
 
 MONEY = "decimal(38,10)"
 
@@ -30,22 +30,17 @@ def hourly_spend(txns: DataFrame) -> DataFrame:
     return out.select("account_id", "window_start", F.col("amount").cast("double"))
 
 
-def insert_into_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Append ``df`` to the named parquet table, which is made at ``path`` if there is none."""
-    df.write.mode("append").saveAsTable(table, format="parquet", **({"path": path} if path else {}))
-    return df.sparkSession.table(table)
-
-
 def hourly_spend_report(spark: SparkSession, base_dir: str, table: str | None = None,
                         path: str | None = None) -> DataFrame:
     """Hourly spend per account, inserted into the named report table and read back.
 
-    Without a name, the report gets a table of its own under the checkpoint folder.
+    Hours that the table has already are replaced, so a report can be run again.  Without
+    a name, it gets a table of its own under the checkpoint folder.
     """
     if table is None:
         path = scratch_path(spark, "hourly_spend")
         table = path.rpartition("/")[2].replace("-", "_")
-    return insert_into_table(hourly_spend(counted_txns(spark, base_dir)), table, path)
+    return replace_partitions(hourly_spend(counted_txns(spark, base_dir)), table, "window_start", path)
 
 
 def top_accounts_by_spend(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

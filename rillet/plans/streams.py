@@ -30,10 +30,11 @@ from rillet.operators.running import Prefix, micros_bucket, width_bucket
 from rillet.operators.windows import sliding_top_n, sliding_window_counts
 from rillet.plans import actions, feed, metrics
 from rillet.plans.readings import ALERT_INTERVAL_MS, parse_reading_lines, rising_alerts
+from rillet.plans.shop import RECEIPT_BUCKET
 from rillet.plans.text import LINE_BUCKET
 from rillet.session import scratch_path
-from rillet.sources.tables import (SCHEMAS, read_table, read_table_stream, stored_rows,
-                                   table_path)
+from rillet.sources.tables import (SCHEMAS, read_table, read_table_stream, replace_partitions,
+                                   stored_rows, table_path)
 from rillet.streaming.closing import ClosingStream
 from rillet.streaming.folds import (count_window_sums, expiring_counts, running_totals,
                                     sliding_count_sums)
@@ -243,8 +244,7 @@ def topic_word_count(spark: SparkSession, base_dir: str,
                         micros_bucket(F.col("ts"), feed.TIME_BUCKET_SECONDS),
                         ["partition", "offset", "pos", "word", "count"],
                         trigger={"processingTime": "2 seconds"}))
-    return stored_rows(spark, job.out,
-                       "partition INT, offset BIGINT, pos INT, word STRING, count BIGINT")
+    return job.results("partition INT, offset BIGINT, pos INT, word STRING, count BIGINT")
 
 
 def word_count_upsert_stream(spark: SparkSession, base_dir: str,
@@ -371,8 +371,7 @@ def running_city_takings_stream(spark: SparkSession, base_dir: str,
                 changed.withColumn("total", F.col("total").cast(MONEY)))
 
     drain(job.folded(receipts, store, step))
-    return stored_rows(spark, job.out,
-                       "receipt_id BIGINT, province STRING, city STRING, total DOUBLE")
+    return job.results("receipt_id BIGINT, province STRING, city STRING, total DOUBLE")
 
 
 def stream_table_copy(spark: SparkSession, base_dir: str,
@@ -458,6 +457,51 @@ def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay_s: in
     return _closed_view_windows(spark, base_dir, job, delay_s, size, emit, max_files_per_trigger)
 
 
+def hourly_traffic_report(spark: SparkSession, base_dir: str, table: str | None = None,
+                          max_files_per_trigger: int | None = None,
+                          job_dir: str | None = None) -> DataFrame:
+    """Page views and exact distinct visitors per hour, kept current in a named table.
+
+    A view of any age corrects its hour.  The users seen in each hour are stored, so a
+    micro-batch only counts those that are new, and replaces the hours that it changes.
+    """
+    job = Job(spark, "hourly_traffic_report", job_dir)
+    table = table or f"traffic_{hashlib.sha256(job.root.encode()).hexdigest()[:12]}"
+    seen = BucketStore(spark, f"{job.root}/seen", ["hour", "user_id"],
+                       "hour BIGINT, user_id BIGINT, views BIGINT")
+    hours = BucketStore(spark, f"{job.root}/hours", ["hour"],
+                        "hour BIGINT, views BIGINT, visitors BIGINT", buckets=1)
+    valid = F.col("ts_s") < actions.MAX_EPOCH_SECONDS
+    views = (read_table_stream(spark, base_dir, "user_actions", max_files_per_trigger)
+             .where(actions.is_view(F.col("behavior")) & valid).dropDuplicates(["seq"])
+             .select(F.floor(F.col("ts_s") / 3600).alias("hour"), "user_id"))
+    report = f"{job.root}/report"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        had = seen.read(before=batch_id).withColumnRenamed("views", "had")
+        users = (batch.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("views"))
+                 .join(had, ["hour", "user_id"], "left").persist())
+        try:
+            more = users.groupBy("hour").agg(
+                F.sum("views").alias("more_views"),
+                F.count(F.when(F.col("had").isNull(), 1)).alias("more_visitors"))
+            hours.write(batch_id, more.join(hours.read(before=batch_id), "hour", "left").select(
+                "hour", *[(F.col(f"more_{n}") + F.coalesce(n, F.lit(0))).alias(n)
+                          for n in ("views", "visitors")]))
+            seen.write(batch_id, users.withColumn(
+                "views", F.col("views") + F.coalesce("had", F.lit(0))))
+            changed = hours.read(before=batch_id + 1).join(more.select("hour"), "hour", "left_semi")
+            replace_partitions(changed.select(
+                F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "views",
+                "visitors"), table, "window_start", report)
+        finally:
+            users.unpersist()
+
+    drain(job.batch_sink(views, sink))
+    return stored_rows(spark, report, "window_start TIMESTAMP, views BIGINT, visitors BIGINT").select(
+        "window_start", "views", "visitors")
+
+
 def hourly_spend_stream(spark: SparkSession, base_dir: str, delay_s: int = 2 * 3600,
                         max_files_per_trigger: int | None = None,
                         job_dir: str | None = None) -> DataFrame:

@@ -101,3 +101,30 @@ def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, table: str, column: str, path: str | None = None
+                       ) -> DataFrame:
+    """Put ``rows`` into a named table in place of all rows with the same ``column``.
+
+    Other rows stay, so a report can be written again or corrected in part.  The table is
+    partitioned by ``column``.  If there is none of that name, it is made at ``path``, by
+    default its place in the warehouse.
+    """
+    spark = rows.sparkSession
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        detail = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+        path = detail.first()["data_type"]
+    elif path is None:
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+    (rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    if not exists and not rows.isEmpty():
+        spark.catalog.createTable(table, path=path, source="parquet")
+        exists = True
+    if exists:
+        # New partitions only count once the catalog knows them.
+        spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -37,8 +37,10 @@ def test_bad_readings_keep_their_reason(spark, odd_dir):
 
 def test_spend_report_is_inserted_into_the_named_table(spark, sf_small):
     name = f"spend_{time.time_ns()}"
-    spend.hourly_spend_report(spark, sf_small, name, f"{new_folder()}/report")
-    assert_matches(spark.table(name), spend.HOURLY_SPEND_REPORT_SQL, sf_small)
+    for _ in range(2):  # a second report replaces the first
+        got = spend.hourly_spend_report(spark, sf_small, name, f"{new_folder()}/report")
+        assert_matches(got, spend.HOURLY_SPEND_REPORT_SQL, sf_small)
+        assert_matches(spark.table(name).select(got.columns), spend.HOURLY_SPEND_REPORT_SQL, sf_small)
 
 
 def test_profiles_merge_into_the_stored_table(spark, sf_small, odd_dir):

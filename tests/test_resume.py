@@ -32,6 +32,7 @@ def resumed(spark, source, job, table, order, others=(), **options):
 
 @pytest.mark.parametrize("job, table, order, sql", [
     (streams.stream_word_count, "text_lines", ["line_id"], text.RUNNING_WORD_COUNT_SQL),
+    (streams.expiring_word_count_stream, "text_lines", ["line_id"], text.EXPIRING_WORD_COUNT_SQL),
     (streams.word_count_upsert_stream, "text_lines", ["line_id"], text.BATCH_WORD_COUNT_SQL),
     (streams.line_relay, "text_lines", ["line_id"], streams.LINE_RELAY_SQL),
     (streams.topic_word_count, "feed_records", ["ts", "partition", "offset"],
@@ -43,6 +44,7 @@ def resumed(spark, source, job, table, order, others=(), **options):
     (streams.running_city_takings_stream, "shop_receipts", ["receipt_id"],
      shop.RUNNING_CITY_TAKINGS_SQL),
     (streams.hourly_spend_stream, "account_txns", ["txn_id"], spend.HOURLY_SPEND_REPORT_SQL),
+    (streams.hourly_traffic_report, "user_actions", ["seq"], actions.HOURLY_TRAFFIC_REPORT_SQL),
     (streams.stream_table_copy, "account_txns", ["txn_id"], streams.STREAM_TABLE_COPY_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_second_call_goes_on(spark, sf_small, job, table, order, sql):
