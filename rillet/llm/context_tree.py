@@ -32,7 +32,7 @@ from rillet.llm.texts import read_table
 DEPTH = 6
 TOP = 4
 END = b"\xff"
-HELD_BYTES = 6 << 20
+HELD_BYTES = 3 << 20
 HELD_WORDS = 300_000
 BLOCK_WINDOWS = 500_000
 HOT_WINDOWS = 3_000_000
@@ -50,9 +50,11 @@ def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     before = b"\0" * DEPTH
     parts = [b"".join((before, b" ".join([*words, END]))) for words in texts]
     data = np.frombuffer(b"".join(parts), np.uint8)
-    keys = np.zeros(len(data), np.int64)
-    for k in range(DEPTH + 1):
-        keys[k:] |= data[:len(data) - k].astype(np.int64) << 8 * k
+    keys, length = data.astype(np.int64), 1
+    while length <= DEPTH:
+        more = min(length, DEPTH + 1 - length)
+        keys[length:] |= (keys[:-length] & ((1 << 8 * more) - 1)) << 8 * length
+        length += more
     sizes = np.array([len(p) for p in parts])
     rows = np.repeat(np.arange(len(parts)), sizes)
     inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= DEPTH
@@ -109,12 +111,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, shifted to where it is exact to about 1e-13."""
-    shift = np.zeros_like(x)
-    for k in range(8):
-        shift += np.log(x + k)
+    product = x.copy()
+    for k in range(1, 8):
+        product *= x + k
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + (
-        1 / (1260 * y ** 5)) - shift
+        1 / (1260 * y ** 5)) - np.log(product)
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -328,13 +330,11 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
         add_up, "row long, doc_id long, training boolean, n_tokens long, sure long, logs double, score double, "
         "rare_words array<string>, rare_windows array<long>"), "text-scores")
     share = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    by_word = (parts.select("row", F.explode("rare_words").alias("word")).groupBy("row", "word").count()
-               .join(words, "word", "left").groupBy("row")
-               .agg(F.sum(F.when(F.col("c") > 0, F.col("count"))).alias("more_known"),
-                    F.sum(F.col("count") * share).alias("more_logs")))
-    by_window = (parts.select("row", F.explode("rare_windows").alias("window")).groupBy("row", "window").count()
+    by_word = (parts.select("row", F.explode("rare_words").alias("word")).join(words, "word", "left").groupBy("row")
+               .agg(F.count("c").alias("more_known"), F.sum(share).alias("more_logs")))
+    by_window = (parts.select("row", F.explode("rare_windows").alias("window"))
                  .join(scores.select("window", F.col("score").alias("one")), "window").groupBy("row")
-                 .agg(F.sum(F.col("count") * F.col("one")).alias("more_score")))
+                 .agg(F.sum("one").alias("more_score")))
     none = F.lit(0)
     return parts.join(by_word, "row", "left").join(by_window, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("sure") + F.coalesce("more_known", none)).alias("n_known"),
