@@ -32,6 +32,7 @@ from rillet.llm.texts import read_table
 LONGEST = 3
 SHARD_WORDS = 1 << 20
 TABLE_BITS = 26
+RANKED_PARTS = 16
 BREAK = b"\xff"
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]+")
 PHRASES = "lang string, words int, phrase string, n long"
@@ -216,8 +217,13 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, most: int =
     kept = scored.join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # The best of each share of a language go on, so no task ranks a whole language.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = Window.partitionBy("lang", "part").orderBy(*order)
+    some = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).withColumn(
+        "rank", F.row_number().over(part)).where(F.col("rank") <= most)
+    best = Window.partitionBy("lang").orderBy(*order)
+    ranked = some.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     words = known.where("words = 0").select("lang", "n")
     return ranked.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
