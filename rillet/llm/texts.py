@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BATCH_ROWS = 1024
 BATCH_BYTES = 2 << 20
 GENERATION = 75_000
-LIBRARY_GENERATION = 300_000
+LIBRARY_GENERATION = 450_000
 LONGEST_CACHED = 48
 
 # What the word tokenizer's rule file calls white space; str.split() also cuts at the
