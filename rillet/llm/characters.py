@@ -76,16 +76,18 @@ def pieces(texts: list[str | None], overlap: int = 0, size: int = PIECE) -> Iter
 
 
 def sampled_rows(rows: DataFrame, most: int, longest: int) -> list[Row]:
-    """At most `most` rows with doc_id and text, drawn by hash, none with a longer text.
+    """At most `most` rows with doc_id and text, drawn by hash; of longer texts a passage.
 
-    The draw depends on the rows' content alone, so it is the same however the table is
-    split. Only the sample reaches the driver.
+    The draw and the place of a passage depend on the rows' content alone, so they are the
+    same however the table is split. Only the sample reaches the driver.
     """
     total = rows.count()
     if not total:
         return []
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    places = F.greatest(F.length("text") - longest + 1, F.lit(1))
+    passage = F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, F.lit(longest))
     return (rows.withColumn("draw", draw)
-            .where((F.col("draw") < int(min(1.0, 1.5 * most / total) * (1 << 30)))
-                   & (F.length("text") <= longest))
+            .where(F.col("draw") < int(min(1.0, 1.5 * most / total) * (1 << 30)))
+            .withColumn("text", passage)
             .orderBy("draw", "doc_id").limit(most).drop("draw").collect())

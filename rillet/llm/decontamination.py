@@ -10,7 +10,8 @@ has no others, or fewer than five words, is leaked where all its words stand in
 
 A document is first read in steps of five words. A passage that keeps 80 % of an item's
 windows has nine words in a row unchanged, unless the item is very short, and so holds a
-whole step; very short items are looked for at every word.
+whole step. Very short items are looked for at every word, and so are items whose telling
+windows leave out some of the five places at which a step may meet them.
 """
 
 from __future__ import annotations
@@ -83,13 +84,18 @@ def forms(window: Column) -> Column:
 
 
 def steps(whole: Column, every_word: bool) -> Column:
-    """Windows in steps of WINDOW words from the start, or from each of the first words."""
+    """Windows in steps of WINDOW words, with the `first` word that their steps start from.
+
+    That is the text's first word alone or each of its first words, which gives all windows.
+    """
     step = F.lit(rf"(?:[^ ]+ ){{{WINDOW - 1}}}[^ ]+")
-    if not every_word:
-        return F.regexp_extract_all(whole, step, F.lit(0))
-    return F.flatten(F.array(*[
-        F.regexp_extract_all(F.regexp_replace(whole, rf"^(?:[^ ]+ ){{{k}}}", ""), step, F.lit(0))
-        for k in range(WINDOW)]))
+
+    def starting(k: int) -> Column:
+        rest = F.regexp_replace(whole, rf"^(?:[^ ]+ ){{{k}}}", "") if k else whole
+        return F.transform(F.regexp_extract_all(rest, step, F.lit(0)),
+                           lambda w: F.struct(w.alias("window"), F.lit(k).alias("first")))
+
+    return F.flatten(F.array(*map(starting, range(WINDOW if every_word else 1))))
 
 
 def literal(valued: Column) -> Column:
@@ -137,7 +143,11 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.col("w.place").alias("item_place"), F.col("w.words").alias("item_words")).distinct()
     asked = stored(asked, "benchmark-windows")
     sizes = asked.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
-    short = not sizes.where(F.col("n_windows") <= SHORT_ITEM - WINDOW).isEmpty()
+    # A step meets a passage at any of WINDOW places, and has to find a telling window there.
+    met = F.countDistinct(F.col("item_place") % WINDOW)
+    loose = stored(asked.groupBy("item_id").agg(met.alias("met"), F.countDistinct("item_place").alias("n")).select(
+        "item_id", ((F.col("met") < WINDOW) | (F.col("n") <= SHORT_ITEM - WINDOW)).alias("loose")), "loose-items")
+    every_word = not loose.where("loose").isEmpty()
     # Items are few beside documents; beyond the checked size Spark shuffles both sides.
     hint = F.broadcast if asked.count() <= BROADCAST_WINDOWS else lambda frame: frame
 
@@ -146,9 +156,10 @@ def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
     valued = valued.select("row", template(F.col("valued")).alias("template"),
                            caseless(F.col("valued")).alias("caseless"))
     pairs = stored(valued.select("row", F.explode(F.concat(
-                       steps(F.col("template"), short), steps(F.col("caseless"), short))).alias("window"))
-                   .select("row", F.xxhash64("window").alias("hash"))
-                   .join(hint(asked.select("item_id", "hash").distinct()), "hash")
+                       steps(F.col("template"), every_word), steps(F.col("caseless"), every_word))).alias("w"))
+                   .select("row", F.xxhash64("w.window").alias("hash"), F.col("w.first").alias("first"))
+                   .join(hint(asked.select("item_id", "hash").distinct().join(loose, "item_id")), "hash")
+                   .where(F.col("loose") | (F.col("first") == 0))
                    .select("row", "item_id").distinct(), "leak-candidates")
     texts = docs.join(pairs.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
     held = texts.select("row", "doc_id", F.explode(windows(valued_words(F.col("text")))).alias("w"))
@@ -199,8 +210,8 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of docs that leak no item, with all their columns."""
-    found = leaking_rows(docs, items).select("row").distinct()
-    return docs.join(found, row_key() == F.col("row"), "left_anti")
+    found = leaking_rows(docs, items).select(F.col("row").alias("leaking_row")).distinct()
+    return docs.join(found, row_key() == found["leaking_row"], "left_anti")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ from rillet.llm.texts import read_table
 SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 20_000
 LANDMARKS = 160
-ALPHABET = 64
+ALPHABET = 96
+SCRIPT_SIGNS = 32
+SCRIPT_BLOCK = 128
 RIDGE = 1e-3
 BATCH_TEXTS = 128
 UNKNOWN = "und"
@@ -78,12 +80,15 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel | None:
     seen = np.zeros(len(fold), np.int64)
     for piece in pieces(texts):
         seen += np.bincount(piece.letters, minlength=len(fold))
-    seen[0] = 0
-    seen[ord("0"):ord("9") + 1] = 0  # digits say nothing about a language
+    # Digits, fractions and the like say nothing about a language.
+    letters = np.array([i for i in np.unique(fold) if i and chr(i).isalpha()])
+    # Letters without a sign of their own share one with their neighbours, so scripts stay apart.
     alphabet = np.zeros(len(fold), np.uint8)
-    alphabet[[i for i in np.unique(fold) if i and not chr(i).isdigit()]] = 1
-    common = [i for i in np.argsort(-seen, kind="stable")[: ALPHABET - 2] if seen[i]]
-    alphabet[common] = np.arange(2, 2 + len(common))
+    alphabet[letters] = 1 + letters // SCRIPT_BLOCK % SCRIPT_SIGNS
+    order = letters[np.argsort(-seen[letters], kind="stable")]
+    common = order[: ALPHABET - 1 - SCRIPT_SIGNS]
+    common = common[seen[common] > 0]
+    alphabet[common] = 1 + SCRIPT_SIGNS + np.arange(len(common))
 
     each = max(1, LANDMARKS // len(names))
     chosen = [i for name in names

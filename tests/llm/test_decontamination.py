@@ -1,6 +1,6 @@
 """Leaks of made-up benchmark items: verbatim, re-parameterised and merely similar."""
 
-from rillet.llm.decontamination import leaks
+from rillet.llm.decontamination import leaks, without_leaks
 
 ITEMS = [
     (1, "A train leaves Berlin at 8.30 and drives 120 km to Hamburg. How long does the train from Berlin need?"),
@@ -63,6 +63,23 @@ def test_items_in_capitals_and_small_letters(spark):
     assert got == {(0, True, False), (1, True, False), (2, True, False), (3, True, True)}
 
 
+def test_items_are_found_wherever_they_start(spark):
+    # A made-up item whose plain words stand in one small cluster among names.
+    names = "Anna Bruno Carla David Emil Frank Gina Hans Ida Jan"
+    items = spark.createDataFrame([(1, f"{names} walked home {names}"), (2, ITEMS[1][1])], "item_id long, text string")
+    docs = spark.createDataFrame([(k, "and " * k + i.text) for k in range(6) for i in items.collect()],
+                                 "doc_id long, text string")
+    for asked in (items, items.where("item_id = 1"), items.where("item_id = 2")):
+        want = {(k, i.item_id) for k in range(6) for i in asked.collect()}
+        assert {(r.doc_id, r.item_id) for r in leaks(docs, asked).collect()} == want
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, ITEMS[1][1], 5), (2, "clean text", 6)], "doc_id long, text string, row int")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert [tuple(r) for r in without_leaks(docs, items).collect()] == [(2, "clean text", 6)]
+
+
 def test_whole_items_planted_in_documents(spark, sf_mid):
     from rillet.llm.decontamination import document_leaks
 
