@@ -29,8 +29,7 @@ LEAST_SURE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those that no learned language claims."""
     found = language_of(F.col("text"), train_language(docs), spark)
-    kept = (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_SURE)
-    return docs.withColumn("found", found).where(kept).select(*docs.columns)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_SURE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
