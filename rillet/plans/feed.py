@@ -27,6 +27,7 @@ from rillet.operators.window_apply import apply_per_window
 from rillet.operators.windows import time_window_aggregates
 from rillet.plans.actions import latest_profiles_by_id
 from rillet.session import prepare_session, scratch_path
+from rillet.sources.sorted_files import SortedFiles, write_sorted
 from rillet.sources.tables import read_table
 
 APP_MESSAGES = "app-messages"
@@ -250,21 +251,6 @@ def window_apply(spark: SparkSession, base_dir: str,
     return apply_per_window(msgs, ["message"], F.col("ts"), size, fn, schema)
 
 
-class ProfileDirectory:
-    """Lookup client answering member id -> current name from the profile
-    table files; opened once per task."""
-
-    def __init__(self, profiles_path: str) -> None:
-        import pyarrow.parquet as pq
-
-        t = pq.read_table(profiles_path, columns=["id", "name", "age", "updated_at"]).to_pandas()
-        t = t.sort_values(["updated_at", "name", "age"], na_position="first")
-        self._names = dict(zip(t["id"], t["name"]))
-
-    def get(self, member_id: str | None) -> str | None:
-        return self._names.get(member_id)
-
-
 def _lookup_name(client, member_id):
     return client.get(member_id)
 
@@ -273,12 +259,18 @@ def async_enrichment(spark: SparkSession, base_dir: str,
                      open_client: Callable[[], object] | None = None,
                      capacity: int = 3) -> DataFrame:
     """Member-id records enriched by an external lookup, 3 calls in flight per
-    task, results in completion order."""
+    task, results in completion order.
+
+    ``open_client`` opens a client with ``get(id)`` in each task.  By default it looks
+    names up in a sorted copy of the current profiles under the checkpoint folder.
+    """
     records = topic_records(read_table(spark, base_dir, "feed_records"), [MEMBER_IDS])
     rows = records.select("partition", "offset", F.col("value").alias("id"))
     if open_client is None:
-        path = f"{base_dir.rstrip('/')}/member_profiles.parquet"
-        open_client = functools.partial(ProfileDirectory, path)
+        path = f"{scratch_path(spark, 'async_enrichment')}/profiles"
+        current = latest_profiles_by_id(read_table(spark, base_dir, "member_profiles"))
+        write_sorted(current.select("id", "name"), "id", path)
+        open_client = functools.partial(SortedFiles, path, "id", "name")
     return async_enrich(rows, "id", open_client, _lookup_name,
                         "partition INT, offset BIGINT, id STRING, name STRING",
                         result_col="name", capacity=capacity)

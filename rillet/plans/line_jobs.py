@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import DECIMAL_INT, PLAIN_DECIMAL, field, parse_long, split_keep_inner
-from rillet.operators.running import Prefix, running, width_bucket
+from rillet.operators.running import Prefix, width_bucket
 from rillet.plans import metrics
 from rillet.plans.streams import Job, gap_sessions
 from rillet.sources.tables import stored_rows
-from rillet.sources.text import number_lines, stream_placed_lines
+from rillet.sources.text import number_lines, stream_lines, stream_placed_lines
+from rillet.streaming.folds import running_totals
 from rillet.streaming.runner import drain
-from rillet.streaming.sinks import VersionedTable
+from rillet.streaming.store import BucketStore
 
 MONEY = "decimal(38,10)"
 COUNT_SCHEMA = "batch BIGINT, lines BIGINT"
@@ -42,6 +43,14 @@ class LineCounter:
          .write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}"))
 
 
+def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 64,
+                   job_dir: str | None = None) -> DataFrame:
+    """Lines of all files that have arrived in ``folder``, each stored exactly once."""
+    job = Job(spark, "line_stream", job_dir)
+    drain(job.file_sink(stream_lines(spark, folder, max_files_per_trigger)))
+    return job.read_out("value STRING")
+
+
 def _set_aside(job: Job, lines: DataFrame, batch_id: int) -> None:
     """Keep the position and text of lines without a value."""
     (lines.where(~F.col("good")).select("line_no", "line")
@@ -100,15 +109,13 @@ def city_takings_from_lines(spark: SparkSession, folder: str,
     """Running takings per (province, city) for every good line of a folder of
     ``province city money`` files read as a stream.
 
-    Per micro-batch: lines are numbered after those of earlier batches, the
-    running sum inside the batch comes from the bucketed running operator and
-    each key's total carried from earlier batches from a versioned totals
-    table; both outputs are overwritten on replay.
+    Lines are numbered after those of earlier micro-batches, and each key's total goes on
+    from the stored one.  A replayed micro-batch overwrites what it wrote before.
     """
     job = Job(spark, "city_takings_lines_job", job_dir)
     counter = LineCounter(spark, f"{job.root}/line_counts")
-    totals = VersionedTable(spark, f"{job.root}/totals",
-                            f"province STRING, city STRING, total {MONEY}")
+    totals = BucketStore(spark, f"{job.root}/totals", ["province", "city"],
+                         f"province STRING, city STRING, total {MONEY}")
 
     def sink(placed: DataFrame, batch_id: int) -> None:
         first = counter.before(batch_id) + 1
@@ -116,32 +123,15 @@ def city_takings_from_lines(spark: SparkSession, folder: str,
         try:
             _set_aside(job, lines, batch_id)
             parsed = lines.where("good").drop("line", "good")
-            carried = totals.read(before=batch_id)
-            local = running(parsed, ["province", "city"], ["line_no"],
-                            width_bucket(F.col("line_no"), LINE_BUCKET),
-                            [Prefix("__run", "sum", "money")])
-            out = (local.join(carried.withColumnRenamed("total", "__prior"),
-                              ["province", "city"], "left")
-                   .select("line_no", "province", "city",
-                           (F.col("__run") + F.coalesce(F.col("__prior"), F.lit(0)))
-                           .cast("double").alias("total")))
-            out.write.mode("overwrite").parquet(f"{job.out}/batch={batch_id}")
-            batch_totals = parsed.groupBy("province", "city").agg(
-                F.sum("money").cast(MONEY).alias("total"))
-            totals.upsert(batch_id, batch_totals,
-                          lambda prev, ch: _add_totals(prev, ch))
+            rows, changed = running_totals(
+                parsed, batch_id, totals, ["line_no"], width_bucket(F.col("line_no"), LINE_BUCKET),
+                [Prefix("total", "sum", "money")])
+            (rows.select("line_no", "province", "city", F.col("total").cast("double"))
+             .write.mode("overwrite").parquet(f"{job.out}/batch={batch_id}"))
+            totals.write(batch_id, changed.withColumn("total", F.col("total").cast(MONEY)))
             counter.record(batch_id, lines.count())
         finally:
             lines.unpersist()
 
     drain(job.batch_sink(stream_placed_lines(spark, folder), sink))
     return spark.read.parquet(job.out).select("line_no", "province", "city", "total")
-
-
-def _add_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    keys = ["province", "city"]
-    changed = (batch.alias("b").join(previous.alias("p"), keys, "left")
-               .select(*keys, (F.col("b.total") + F.coalesce(F.col("p.total"), F.lit(0)))
-                       .cast(MONEY).alias("total")))
-    unchanged = previous.join(batch.select(*keys), keys, "left_anti")
-    return unchanged.unionByName(changed)

@@ -36,8 +36,7 @@ from rillet.session import scratch_path
 from rillet.sources.tables import (SCHEMAS, read_table, read_table_stream, replace_partitions,
                                    stored_rows, table_path)
 from rillet.streaming.closing import ClosingStream
-from rillet.streaming.folds import (count_window_sums, expiring_counts, running_totals,
-                                    sliding_count_sums)
+from rillet.streaming.folds import count_window_sums, expiring_counts, running_totals
 from rillet.streaming.runner import drain, drain_with_restarts
 from rillet.streaming.store import BucketStore
 

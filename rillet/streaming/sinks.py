@@ -42,23 +42,3 @@ class VersionedTable:
         previous = self.read(before=batch_id)
         merged = merge(previous, changes)
         merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-
-
-def upsert_counts(previous: DataFrame, batch_counts: DataFrame, key: str,
-                  count: str = "count") -> DataFrame:
-    """Previous counts with this batch's counts added to the changed keys."""
-    changed = batch_counts.alias("b").join(previous.alias("p"), key, "left").select(
-        key, (F.col(f"b.{count}") + F.coalesce(F.col(f"p.{count}"), F.lit(0))).alias(count))
-    unchanged = previous.join(batch_counts.select(key), key, "left_anti")
-    return unchanged.unionByName(changed)
-
-
-def upsert_last_write(previous: DataFrame, batch_rows: DataFrame, key: str, order: str,
-                      columns: list[str]) -> DataFrame:
-    """Set semantics: per key the batch's last write (by ``order``) replaces
-    the stored row."""
-    latest = (batch_rows.groupBy(key)
-              .agg(F.max_by(F.struct(*columns), F.col(order)).alias("__r"))
-              .select(key, *[F.col(f"__r.{c}").alias(c) for c in columns]))
-    unchanged = previous.join(latest.select(key), key, "left_anti")
-    return unchanged.unionByName(latest)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators.async_lookup import async_enrich
 from rillet.operators.running import Prefix, running, width_bucket
 from rillet.plans import feed, line_jobs, metrics, profiles, readings, spend, text, topics
+from rillet.sources.sorted_files import SortedFiles, write_sorted
 from rillet.sources.text import number_lines, placed_lines
 from tests.oracle import assert_matches, duck, rows
 
@@ -159,6 +160,18 @@ def test_hung_lookup_fails_while_others_answer(spark):
         got.collect()
 
 
+def test_lookups_open_one_group_of_sorted_files(spark, monkeypatch):
+    monkeypatch.setattr("rillet.sources.sorted_files.GROUP_BYTES", 2000)
+    rows = spark.range(0, 30_000, 3).select(F.format_string("k%05d", "id").alias("id"), F.col("id").alias("v"))
+    path = f"{new_folder()}/rows"
+    write_sorted(rows.unionByName(spark.createDataFrame([(None, 1)], "id STRING, v BIGINT")), "id", path)
+    files = SortedFiles(path, "id", "v")
+    assert len(files.groups) > 4
+    asked = ["k00000", "k00003", "k00004", "k29997", "k29998", "", "z", None]
+    assert [files.get(k) for k in asked] == [0, 3, None, 29997, None, None, None, None]
+    assert files.loaded.cache_info().misses <= 4
+
+
 def test_async_enrichment_finds_current_names(spark, sf_small):
     got = feed.async_enrichment(spark, sf_small)
     want = feed.profile_enrichment(spark, sf_small).select("partition", "offset", "id", "name")
