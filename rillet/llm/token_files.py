@@ -115,7 +115,9 @@ def encode_segment(part: int, start: int, docs: list[tuple[int, np.ndarray]]) ->
     ids = np.concatenate([d for _, d in docs])
     symbols, counts = scaled_counts(ids)
     freq, begin = table_of(symbols, counts)
-    places = np.searchsorted(symbols, ids)
+    place_of = np.zeros(int(symbols[-1]) + 1, np.int64)
+    place_of[symbols] = np.arange(len(symbols))
+    places = place_of[ids]
     ends = np.cumsum([len(d) for _, d in docs])
     blocks, first, at = [], 0, 0
     for k, end in enumerate(ends):
