@@ -38,8 +38,8 @@ def hourly_spend_report(spark: SparkSession, base_dir: str, table: str | None =
     a name, it gets a table of its own under the checkpoint folder.
     """
     if table is None:
-        path = scratch_path(spark, "hourly_spend")
-        table = path.rpartition("/")[2].replace("-", "_")
+        folder = scratch_path(spark, "hourly_spend")
+        table, path = folder.rpartition("/")[2].replace("-", "_"), f"{folder}/report"
     return replace_partitions(hourly_spend(counted_txns(spark, base_dir)), table, "window_start", path)
 
 

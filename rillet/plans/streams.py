@@ -492,7 +492,7 @@ def hourly_traffic_report(spark: SparkSession, base_dir: str, table: str | None
             changed = hours.read(before=batch_id + 1).join(more.select("hour"), "hour", "left_semi")
             replace_partitions(changed.select(
                 F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "views",
-                "visitors"), table, "window_start", report)
+                "visitors"), table, "window_start", report, resume=True)
         finally:
             users.unpersist()
 

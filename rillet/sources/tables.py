@@ -97,31 +97,43 @@ def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     Any other failure is raised: state that cannot be read is not empty state.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, table: str, column: str, path: str | None = None
-                       ) -> DataFrame:
+KEPT_BY_JOB = "rows replaced by partition"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def replace_partitions(rows: DataFrame, table: str, column: str, path: str | None = None,
+                       resume: bool = False) -> DataFrame:
     """Put ``rows`` into a named table in place of all rows with the same ``column``.
 
     Other rows stay, so a report can be written again or corrected in part.  The table is
     partitioned by ``column``.  If there is none of that name, it is made at ``path``, by
-    default its place in the warehouse.
+    default its place in the warehouse.  Only tables made here are written to, and a path
+    that exists without its table only with ``resume``; anything else raises an error.
     """
     spark = rows.sparkSession
     exists = spark.catalog.tableExists(table)
     if exists:
+        if spark.catalog.getTable(table).description != KEPT_BY_JOB:
+            raise ValueError(f"table {table} was not made for replacing its rows")
         detail = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
         path = detail.first()["data_type"]
-    elif path is None:
-        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+    else:
+        path = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+        if not resume and path_exists(spark, path):
+            raise ValueError(f"{path} exists, but table {table} does not")
     (rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     if not exists and not rows.isEmpty():
-        spark.catalog.createTable(table, path=path, source="parquet")
+        spark.catalog.createTable(table, path=path, source="parquet", description=KEPT_BY_JOB)
         exists = True
     if exists:
         # New partitions only count once the catalog knows them.

@@ -44,6 +44,15 @@ def test_spend_report_is_inserted_into_the_named_table(spark, sf_small):
         assert_matches(spark.table(name).select(got.columns), spend.HOURLY_SPEND_REPORT_SQL, sf_small)
 
 
+def test_tables_and_folders_of_others_stay_as_they_are(spark, sf_small):
+    name, folder = f"other_{time.time_ns()}", new_folder()
+    spark.range(3).write.saveAsTable(name, path=f"{folder}/other")
+    for table, path in ((name, None), (f"{name}_new", folder)):
+        with pytest.raises(ValueError):
+            spend.hourly_spend_report(spark, sf_small, table, path)
+    assert spark.table(name).count() == 3
+
+
 def test_profiles_merge_into_the_stored_table(spark, sf_small, odd_dir):
     root = f"{new_folder()}/profiles"
     first = rows(profiles.latest_profiles(spark, sf_small, root).toPandas())
