@@ -2,13 +2,15 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators.count_windows import (arrival_numbers, sliding_count_windows,
                                             tumbling_count_windows)
 from rillet.operators.lookup import latest_per_key, left_lookup
 from rillet.operators.running import Prefix, running, width_bucket
-from rillet.operators.windows import gap_sessions, sliding_top_n, sliding_window_counts
+from rillet.operators.windows import (gap_sessions, sliding_top_n, sliding_window_counts,
+                                      sliding_window_runs)
 from rillet.plans.readings import rising_alerts
 
 
@@ -63,6 +65,21 @@ def test_one_view_lies_in_720_windows(spark):
     df = spark.createDataFrame([(7, 1_000_003)], "item BIGINT, t BIGINT")
     out = sliding_window_counts(df, ["item"], F.col("t"), 3600, 5)
     assert out.count() == 720
+    assert sliding_window_runs(df, ["item"], F.col("t"), 3600, 5).count() <= 2
+
+
+@pytest.mark.parametrize("size, slide", [(600, 5), (7, 3), (5, 10)])
+def test_sliding_counts_match_sequential_model(spark, size, slide):
+    rnd = random.Random(5)
+    data = [(rnd.choice([1, 1, 2, None]), rnd.randint(-900, 9000)) for _ in range(200)]
+    df = spark.createDataFrame(data, "item BIGINT, t BIGINT")
+    got = {(r.item, r.window_end): r["count"] for r in
+           sliding_window_counts(df, ["item"], F.col("t"), size, slide).collect()}
+    want = {}
+    for item, t in data:
+        for end in range((t // slide + 1) * slide, t + size + 1, slide):
+            want[item, end] = want.get((item, end), 0) + 1
+    assert got == want
 
 
 def test_sliding_top_n_equals_unpruned_ranking(spark):
