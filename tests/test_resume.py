@@ -78,9 +78,11 @@ def test_view_windows_go_on_and_close_early(spark, sf_small):
                                 slide=600, max_files_per_trigger=1)
     assert rows(got.toPandas()) == rows(actions.hot_items(spark, base, slide=600).toPandas())
     assert spark.read.parquet(f"{folder}/out").where("batch < 3").count() > 0
-    got, base, _ = resumed(spark, sf_small, streams.sliding_view_count_stream, "user_actions",
-                           ["seq"], slide=600)
+    got, base, folder = resumed(spark, sf_small, streams.sliding_view_count_stream, "user_actions",
+                                ["seq"], slide=600)
     assert rows(got.toPandas()) == rows(actions.sliding_view_count(spark, base, slide=600).toPandas())
+    # Windows with the same count are stored together.
+    assert spark.read.parquet(f"{folder}/out").count() < got.count() / 2
 
 
 def test_late_reading_counts_where_it_belongs(spark):
