@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from rillet.operators.count_windows import (arrival_numbers, sliding_count_windo
                                             tumbling_count_windows)
 from rillet.operators.lookup import latest_per_key, left_lookup
 from rillet.operators.running import Prefix, running, width_bucket
-from rillet.operators.windows import (gap_sessions, sliding_top_n, sliding_window_counts,
-                                      sliding_window_runs)
+from rillet.operators.window_apply import apply_per_window
+from rillet.operators.windows import (gap_sessions, sliding_top_n,
+                                      sliding_window_counts, sliding_window_runs)
 from rillet.plans.readings import rising_alerts
 
 
@@ -101,6 +103,26 @@ def test_sliding_top_n_equals_unpruned_ranking(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("as_table", [True, False])
+def test_function_gets_whole_groups_across_batches(spark, as_table):
+    data = [(k, s) for k, n in ((None, 9), ("a", 1), ("b", 14), ("c", 2)) for s in range(n)]
+    df = spark.createDataFrame(data, "k STRING, s BIGINT").withColumn("ts", F.timestamp_seconds("s"))
+
+    def total(key, rows):
+        found = [(key[0], len(rows), int(rows["s"].sum()))]
+        return pd.DataFrame(found, columns=["k", "n", "total"]) if as_table else found
+
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        out = apply_per_window(df, ["k"], F.col("ts"), "20 seconds", total,
+                               "k STRING, n BIGINT, total BIGINT").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {tuple(r) for r in out} == {(None, 9, 36), ("a", 1, 0), ("b", 14, 91), ("c", 2, 1)}
+    assert len(out) == 4
+
+
 def test_lookup_keeps_every_fact_row(spark):
     dim = spark.createDataFrame([("1", "ann", 30, 1), ("1", "amy", 31, 2), ("2", "bob", None, 1)],
                                 "id STRING, name STRING, age INT, v INT")
