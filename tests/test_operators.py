@@ -11,7 +11,7 @@ from rillet.operators.count_windows import (arrival_numbers, sliding_count_windo
 from rillet.operators.lookup import latest_per_key, left_lookup
 from rillet.operators.running import Prefix, running, width_bucket
 from rillet.operators.window_apply import apply_per_window
-from rillet.operators.windows import (gap_sessions, sliding_top_n,
+from rillet.operators.windows import (_contenders, gap_sessions, sliding_top_n,
                                       sliding_window_counts, sliding_window_runs)
 from rillet.plans.readings import rising_alerts
 
@@ -103,6 +103,16 @@ def test_sliding_top_n_equals_unpruned_ranking(spark):
     assert got == want
 
 
+def test_only_keys_that_may_rank_are_counted_per_window(spark):
+    # 30 items are seen equally often in every pane, 30 others half as often.
+    panes = spark.range(60).crossJoin(spark.range(300).withColumnRenamed("id", "pane")).selectExpr(
+        "id AS item", "pane", "IF(id < 30, 2, 1) AS pane_count")
+    left = _contenders(panes, "item", 120, 5, 3).where("block BETWEEN 30 AND 50")
+    assert {r.item for r in left.select("item").distinct().collect()} == set(range(30))
+    exact = _contenders(panes, "item", 120, 1, 3).where("block BETWEEN 130 AND 250")
+    assert {r.item for r in exact.select("item").distinct().collect()} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("as_table", [True, False])
 def test_function_gets_whole_groups_across_batches(spark, as_table):
     data = [(k, s) for k, n in ((None, 9), ("a", 1), ("b", 14), ("c", 2)) for s in range(n)]
